@@ -88,9 +88,19 @@ def _pair_entries(pairs: Column) -> Column:
 
 
 def _first_per_time(sorted_col: str) -> Column:
-    """Keep the first entry of each time in an array already sorted by (time, position)."""
+    """Keep the first entry of each time in an array already sorted by (time, position).
+
+    Each entry is compared with its predecessor through ``zip_with`` against a
+    copy shifted by one, so the work per row is linear after the sort.
+    """
     arr = F.col(sorted_col)
-    return F.filter(arr, lambda e, i: (i == 0) | (e["ms"] != F.get(arr, i - 1)["ms"]))
+    shifted = F.concat(F.array(F.lit(None).cast("struct<ms:bigint,pos:int,value:double>")),
+                       F.slice(arr, 1, F.greatest(F.size(arr) - 1, F.lit(0))))
+    marked = F.zip_with(arr, shifted, lambda x, p: F.struct(
+        x["ms"].alias("ms"), x["pos"].alias("pos"), x["value"].alias("value"),
+        (p.isNull() | (p["ms"] != x["ms"])).alias("keep")))
+    kept = F.filter(marked, lambda e: e["keep"] & e["ms"].isNotNull())
+    return F.transform(kept, lambda e: F.struct(e["ms"].alias("ms"), e["pos"].alias("pos"), e["value"].alias("value")))
 
 
 def payload_tick_arrays(payloads: DataFrame) -> DataFrame:
