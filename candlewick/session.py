@@ -1,8 +1,9 @@
 """Session settings and shared output folders.
 
 Jobs that write side outputs (rejects, quarantine, stored tables) put them
-under the folder the cluster names in ``spark.checkpoint.dir``, so that they
-are on shared storage and survive the loss of an executor.
+under the folder the cluster names in ``spark.checkpoint.dir`` (or, when none
+is named, the SQL warehouse folder), so that they are on shared storage and
+survive the loss of an executor.
 """
 
 from __future__ import annotations
@@ -34,15 +35,17 @@ def build_session(master: str | None = None, app_name: str = "candlewick", **con
     return spark
 
 
+def use_utc(spark: SparkSession) -> None:
+    """All times in this library are UTC; calendar features and ISO texts depend on it."""
+    if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    """The shared folder named by ``spark.checkpoint.dir``, else the SQL warehouse folder."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at shared storage so that jobs "
-            "can write their stored tables and side outputs")
+        root = spark.conf.get("spark.sql.warehouse.dir")
     return root.rstrip("/")
 
 
