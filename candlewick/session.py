@@ -59,3 +59,14 @@ def output_folder(spark: SparkSession, job: str, output_dir: str | None = None)
 def materialize(df: DataFrame) -> DataFrame:
     """Persist a frame that several later stages read, spilling to disk when memory is short."""
     return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the checkpoint folder and return a frame that reads it back.
+
+    Iterative fits run many small jobs over the same rows; without a cut,
+    each job re-analyses (and, after a lost executor, recomputes) the whole
+    feature pipeline behind them.  A reliable checkpoint on the shared
+    folder named by ``spark.checkpoint.dir`` survives executor loss.
+    """
+    return df.checkpoint(eager=True)
