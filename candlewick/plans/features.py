@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from candlewick.operators import features as FT
 from candlewick.plans.series import hourly_candles
 from candlewick.schemas import FEATURES
-from candlewick.session import materialize, output_folder
+from candlewick.session import cut_lineage, materialize, output_folder
 
 KEY = ["symbol", "open_time"]
 
@@ -123,44 +125,35 @@ def return_quantiles(spark: SparkSession, tables_dir: str, quantiles=RETURN_QUAN
     return zipped.select("symbol", F.col("_z")["q"].alias("q"), "n", F.col("_z")["value"].alias("value"))
 
 
-def feature_table_incremental(spark: SparkSession, tables_dir: str, cutoff=None, days_back: int = 7,
-                              output_dir: str | None = None) -> DataFrame:
-    """Extend a stored feature table with rows for candles after ``cutoff``.
+def extend_feature_table(spark: SparkSession, candles: DataFrame, stored_path: str, cutoff) -> DataFrame:
+    """Extend the feature table stored at ``stored_path`` (partitioned by ``open_date``) past ``cutoff``.
 
-    The stored table holds the rows computed from candles up to ``cutoff``
-    (default: ``days_back`` days before the latest candle), partitioned by
-    UTC day.  The increment is computed over every candle, so averages see
-    the whole history, and holds the rows after ``cutoff`` plus each symbol's
-    row of its last candle at or before ``cutoff``, whose label is now known.
-    Only that row's day partition is rewritten (dynamic partition overwrite
-    from a staged copy); newer rows are appended.  Returns the increment.
+    The stored table holds the rows computed from candles up to ``cutoff``.
+    The increment is computed over every candle, so averages see the whole
+    history, and holds the rows after ``cutoff`` plus each symbol's row of
+    its last candle at or before ``cutoff``, whose label is now known.  Only
+    those rows' day partitions are rewritten (dynamic partition overwrite
+    from a staged copy beside the table); newer rows are appended.  Returns
+    the increment.
     """
-    out = output_folder(spark, "feature_incremental", output_dir)
-    candles = hourly_candles(spark, tables_dir)
-    if cutoff is None:
-        limit = candles.agg((F.max("open_time") - F.make_dt_interval(F.lit(days_back))).alias("_cut"))
-    else:
-        limit = spark.range(1).select(F.lit(cutoff).cast("timestamp").alias("_cut"))
-    limit = F.broadcast(limit)
+    limit = F.broadcast(spark.range(1).select(F.lit(cutoff).cast("timestamp").alias("_cut")))
     day = F.to_date("open_time")
     cols = FT.feature_columns()
     before = candles.crossJoin(limit).where(F.col("open_time") <= F.col("_cut")).drop("_cut")
-    stored_path = f"{out}/features"
-    (FT.feature_table(before).select(*cols).withColumn("open_date", day)
-     .write.mode("overwrite").partitionBy("open_date").parquet(stored_path))
     last_before = before.groupBy("symbol").agg(F.max("open_time").alias("_last"))
     full = FT.feature_table(candles).select(*cols).crossJoin(limit)
-    full = full.join(F.broadcast(last_before), "symbol", "left")
-    increment = materialize(full.where((F.col("open_time") > F.col("_cut")) | (F.col("open_time") == F.col("_last")))
+    full = full.join(last_before, "symbol", "left")
+    increment = cut_lineage(full.where((F.col("open_time") > F.col("_cut")) | (F.col("open_time") == F.col("_last")))
                             .select(*cols))
-    boundary = increment.join(F.broadcast(last_before), "symbol").where(F.col("open_time") == F.col("_last")).select(*cols)
+    boundary = increment.join(last_before, "symbol").where(F.col("open_time") == F.col("_last")).select(*cols)
     stored = spark.read.parquet(stored_path)
     days = boundary.select(day.alias("open_date")).distinct()
     staged = (stored.join(F.broadcast(days), "open_date", "left_semi")
               .join(boundary.select("symbol", "open_time"), ["symbol", "open_time"], "left_anti")
               .unionByName(boundary.withColumn("open_date", day)))
-    staged.write.mode("overwrite").parquet(f"{out}/staging")
-    (spark.read.parquet(f"{out}/staging").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    staging = f"{stored_path.rstrip('/')}_staging-{uuid.uuid4().hex[:12]}"
+    staged.write.mode("overwrite").parquet(staging)
+    (spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("open_date").parquet(stored_path))
     newer = increment.crossJoin(limit).where(F.col("open_time") > F.col("_cut")).select(*cols)
     newer.withColumn("open_date", day).write.mode("append").partitionBy("open_date").parquet(stored_path)
