@@ -104,16 +104,18 @@ def with_ema(df: DataFrame, outputs: dict[str, tuple[str, float]], keys=("symbol
     several calls lets them share one block partitioning.
     """
     keys = list(keys)
-    w = Window.partitionBy(*keys).orderBy(order)
-    upto = w.rowsBetween(Window.unboundedPreceding, 0)
-    before = w.rowsBetween(Window.unboundedPreceding, -1)
     if pos not in df.columns:
-        df = df.withColumn(pos, F.row_number().over(w) - 1)
+        df = df.withColumn(pos, F.row_number().over(Window.partitionBy(*keys).orderBy(order)) - 1)
     spans = {name: float(span) for name, (_, span) in outputs.items()}
     block = block or max(ema_block_size(s) for s in spans.values())
     blk, j = f"{pos}_blk{block}", f"{pos}_j{block}"
     if blk not in df.columns:
         df = df.withColumn(blk, F.floor(F.col(pos) / F.lit(block))).withColumn(j, F.col(pos) - F.col(blk) * block)
+    # The block number rises with the position, so ordering by (block, time)
+    # is the series order, and it shares one sort with the block windows.
+    w = Window.partitionBy(*keys).orderBy(blk, order)
+    upto = w.rowsBetween(Window.unboundedPreceding, 0)
+    before = w.rowsBetween(Window.unboundedPreceding, -1)
     wb = Window.partitionBy(*keys, blk).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
     # The recursion runs on deviations from the series' first value, which
     # keeps a constant series exactly constant and the sums well conditioned.

@@ -24,13 +24,15 @@ def add_indicators(candles: DataFrame, keys=("symbol",), order: str = "open_time
     ``ema_26``, ``macd_line``, ``macd_signal``.
     """
     keys = list(keys)
-    w = Window.partitionBy(*keys).orderBy(order)
-    df = candles.withColumn("_pos", F.row_number().over(w) - 1)
+    df = candles.withColumn("_pos", F.row_number().over(Window.partitionBy(*keys).orderBy(order)) - 1)
     block = max(ind.ema_block_size(s) for s in (12, 26, 9))
     df = ind.with_ema(df, {"ema_12": ("close", 12), "ema_26": ("close", 26)}, keys, order, block=block)
     df = df.withColumn("macd_line", F.col("ema_12") - F.col("ema_26"))
     df = ind.with_ema(df, {"macd_signal": ("macd_line", 9)}, keys, order, block=block)
-    df = df.drop(f"_pos_blk{block}", f"_pos_j{block}")
+    # Series order expressed through the EMA block number, so that every
+    # window below reuses the block windows' sort.
+    blk = f"_pos_blk{block}"
+    w = Window.partitionBy(*keys).orderBy(blk, order)
     close, high, low, opn, vol = (F.col(c) for c in ("close", "high", "low", "open", "volume"))
     df = df.withColumn("ret_1", ind.pct_change(close, 1, w))
     pct_b, bb_width = ind.bollinger(close, w)
@@ -64,7 +66,7 @@ def add_indicators(candles: DataFrame, keys=("symbol",), order: str = "open_time
         "target_up": F.when(nxt > close, 1).otherwise(0).cast("int"),
         "label_known": F.lead(order, 1).over(w).isNotNull(),
     }
-    return df.withColumns(cols)
+    return df.withColumns(cols).drop(blk, f"_pos_j{block}")
 
 
 def feature_columns(keys=("symbol",), extra=()) -> list[str]:
