@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 from candlewick.operators.features import feature_vector, with_feature_position
 from candlewick.operators.solvers import fit_weighted_logistic
 from candlewick.schemas import FEATURES
+from candlewick.session import cut_lineage
 
 N_SPLITS = 5
 MIN_TRAIN_FRAC = 0.6
@@ -172,8 +173,12 @@ def summary(accuracy: DataFrame, series: DataFrame, keys=("symbol",)) -> DataFra
 
 
 def walk_forward(features: DataFrame, keys=("symbol",)) -> dict[str, DataFrame]:
-    """The whole per-series walk-forward: folds, scaling, weights, fits, scored test rows, accuracy."""
-    rows = numbered_rows(features, keys)
+    """The whole per-series walk-forward: folds, scaling, weights, fits, scored test rows, accuracy.
+
+    The numbered rows feed every branch (fold bounds, scaling, weights, fits,
+    scores), so they are checkpointed once rather than recomputed per branch.
+    """
+    rows = cut_lineage(numbered_rows(features, keys))
     folds = series_folds(rows, keys)
     train, test = tag_rows(rows, folds, keys)
     scaled = scaling(train, keys)
