@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from candlewick.operators import validation as V
-from candlewick.operators.models import BALANCED, FALLBACK, balanced_weights, pooled_walk_forward, series_boosted_forecast
+from candlewick.operators.models import (BALANCED, FALLBACK, TreePreset, balanced_weights, pooled_boosted_forecast,
+                                         pooled_walk_forward, series_boosted_forecast)
 from candlewick.operators.solvers import BoostedTrees, fit_weighted_logistic
 from candlewick.schemas import FEATURES
 
@@ -94,6 +95,21 @@ def test_boosted_trees_beat_majority_and_repeat(spark):
         assert acc > max(y[300:].mean(), 1 - y[300:].mean())
 
 
+def test_pooled_trees_beat_majority_on_held_out_rows_and_repeat(spark):
+    feats = _planted(spark, 60, tuple(f"S{i:02d}" for i in range(40)))
+    # The balanced preset's shape with fewer, faster-learning trees, to keep the test short.
+    preset = TreePreset("test_balanced", 30, 4, 0.1, 0.8, 20, True)
+    a = pooled_boosted_forecast(feats, preset=preset, seed=7).orderBy("symbol").collect()
+    b = pooled_boosted_forecast(feats, preset=preset, seed=7).orderBy("symbol").collect()
+    assert [r.probability_up for r in a] == [r.probability_up for r in b]
+    assert len(a) == 40 and all(0 <= r.probability_up <= 1 for r in a)
+    # Each symbol's latest row has no known label, so the fit never saw it.
+    truth = {r.symbol: r.target_up for r in feats.where(~F.col("label_known")).collect()}
+    hits = np.mean([(r.prediction == "up") == (truth[r.symbol] == 1) for r in a])
+    share = np.mean(list(truth.values()))
+    assert hits > max(share, 1 - share)
+
+
 def test_direction_and_confidence(spark):
     from candlewick.functions.formatting import confidence_pct, direction
     df = spark.createDataFrame([(0.5,), (0.25,)], "p double")
