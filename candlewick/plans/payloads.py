@@ -9,7 +9,7 @@ from candlewick.operators import candles as C
 from candlewick.operators import ladder as L
 from candlewick.operators import ticks as T
 from candlewick.schemas import CANDLE_COLUMNS
-from candlewick.session import output_folder
+from candlewick.session import cut_lineage, output_folder
 from candlewick.sources import tables
 
 LADDER_COLUMNS = ["symbol", *CANDLE_COLUMNS, "rung", "candle_minutes"]
@@ -79,7 +79,10 @@ def candle_history_job(spark: SparkSession, tables_dir: str, output_dir: str | N
     written data instead of the lineage.
     """
     out = output_folder(spark, "candle_history", output_dir)
-    kept, rejects = candle_history(_ladder(spark, tables_dir), minimum, cap)
+    parts = _ladder(spark, tables_dir)
+    # Both the rejects and the kept candles read the chosen candles: compute them once.
+    parts = {**parts, "candles": cut_lineage(parts["candles"])}
+    kept, rejects = candle_history(parts, minimum, cap)
     rejects.write.mode("overwrite").parquet(f"{out}/rejects")
     kept.write.mode("overwrite").partitionBy("candle_minutes").parquet(f"{out}/candles")
     stored = spark.read.parquet(f"{out}/candles")

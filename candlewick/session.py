@@ -67,6 +67,11 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     Iterative fits run many small jobs over the same rows; without a cut,
     each job re-analyses (and, after a lost executor, recomputes) the whole
     feature pipeline behind them.  A reliable checkpoint on the shared
-    folder named by ``spark.checkpoint.dir`` survives executor loss.
+    folder named by ``spark.checkpoint.dir`` survives executor loss.  When
+    the session names none, a ``checkpoints`` folder under the SQL warehouse
+    folder is used.
     """
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(f"{checkpoint_root(df.sparkSession)}/checkpoints")
     return df.checkpoint(eager=True)
