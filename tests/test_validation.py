@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from candlewick.operators import validation as V
 from candlewick.operators.models import (BALANCED, FALLBACK, TreePreset, balanced_weights, pooled_boosted_forecast,
-                                         pooled_walk_forward, series_boosted_forecast)
+                                         pooled_walk_forward, series_boosted_forecast, series_boosted_walk_forward)
 from candlewick.operators.solvers import BoostedTrees, fit_weighted_logistic
 from candlewick.schemas import FEATURES
 
@@ -110,6 +110,21 @@ def test_pooled_trees_beat_majority_on_held_out_rows_and_repeat(spark):
     assert hits > max(share, 1 - share)
 
 
+def test_boosted_walk_forward_matches_a_direct_loop(spark):
+    feats = _planted(spark, 300, ("A",))
+    got = [(r.fold, r.test_rows, r.correct)
+           for r in series_boosted_walk_forward(feats, FALLBACK, seed=5).orderBy("fold").collect()]
+    pdf = feats.orderBy("open_time").toPandas()
+    X, y = pdf[list(FEATURES)].to_numpy(float), pdf["target_up"].to_numpy(float)
+    want = []
+    for fold, (lo, hi) in enumerate([(180, 204), (204, 228), (228, 252), (252, 276), (276, 300)]):
+        model = BoostedTrees(FALLBACK.n_trees, FALLBACK.max_depth, FALLBACK.rate, FALLBACK.col_frac,
+                             FALLBACK.min_leaf, seed=5).fit(X[:lo], y[:lo], None)
+        want.append((fold, hi - lo, int(((model.predict_proba(X[lo:hi]) >= 0.5) == y[lo:hi]).sum())))
+    assert got == want
+    assert sum(c for _, _, c in got) / sum(n for _, n, _ in got) > 0.6
+
+
 def test_direction_and_confidence(spark):
     from candlewick.functions.formatting import confidence_pct, direction
     df = spark.createDataFrame([(0.5,), (0.25,)], "p double")
