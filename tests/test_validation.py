@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from candlewick.operators import validation as V
 from candlewick.operators.models import (BALANCED, FALLBACK, TreePreset, balanced_weights, pooled_boosted_forecast,
-                                         pooled_walk_forward, series_boosted_forecast, series_boosted_walk_forward)
+                                         pooled_fold_predictions, pooled_walk_forward, series_boosted_forecast,
+                                         series_boosted_walk_forward)
 from candlewick.operators.solvers import BoostedTrees, fit_weighted_logistic
 from candlewick.schemas import FEATURES
 
@@ -78,6 +79,10 @@ def test_one_symbol_pooled_equals_per_series(spark):
     per = V.walk_forward(feats)["accuracy"].orderBy("fold").collect()
     pooled = pooled_walk_forward(feats).orderBy("fold").collect()
     assert [(p.test_rows, p.correct) for p in pooled] == [(a.test_rows, a.correct) for a in per]
+    rows = pooled_fold_predictions(feats).orderBy("fold", "open_time").toPandas()
+    mine = V.walk_forward(feats)["scored"].orderBy("fold", "open_time").toPandas()
+    assert rows["predicted"].tolist() == mine["predicted"].tolist()
+    np.testing.assert_allclose(rows["probability"], mine["probability"], rtol=1e-6, atol=1e-9)
 
 
 def test_boosted_trees_beat_majority_and_repeat(spark):
