@@ -17,15 +17,3 @@ from candlewick.schemas import FEATURES
 
 __all__ = ["FEATURES"]
 
-
-def _ship_with_tasks() -> None:
-    """Pickle this package's functions by value, so grouped pandas operators run on
-    executors that do not have the package installed."""
-    import sys
-
-    from pyspark import cloudpickle
-
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-_ship_with_tasks()

@@ -8,7 +8,10 @@ survive the loss of an executor.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
+import zipfile
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.storagelevel import StorageLevel
@@ -35,6 +38,20 @@ def build_session(master: str | None = None, app_name: str = "candlewick", **con
     return spark
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Give executors this package, once per Spark context, so that Python tasks can import it there."""
+    context = spark.sparkContext
+    if getattr(context, "_has_candlewick", False):
+        return
+    package = Path(__file__).resolve().parent
+    archive = Path(tempfile.mkdtemp(prefix="candlewick-")) / "candlewick.zip"
+    with zipfile.ZipFile(archive, "w") as file:
+        for module in package.rglob("*.py"):
+            file.write(module, module.relative_to(package.parent))
+    context.addPyFile(str(archive))
+    context._has_candlewick = True
+
+
 def use_utc(spark: SparkSession) -> None:
     """All times in this library are UTC; calendar features and ISO texts depend on it."""
     if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from candlewick.schemas import TABLES
-from candlewick.session import use_utc
+from candlewick.session import ship_package, use_utc
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -19,6 +19,7 @@ def table_path(tables_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one landed table with its declared schema (and pin the session to UTC)."""
     use_utc(spark)
+    ship_package(spark)
     reader = spark.read
     if name in TABLES:
         reader = reader.schema(TABLES[name])
