@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from candlewick.llm import bpe, secrets, simhash, token_files, toxicity
+from candlewick.llm import bpe, chat, decontaminate, secrets, simhash, token_files, toxicity
 from candlewick.llm.texts import read, whole
 from candlewick.session import output_folder
 
@@ -73,3 +73,30 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's SimHash fingerprint and the smallest doc_id of its near-duplicate group."""
     found = simhash.groups(read(spark, tables_dir, "documents"), shingle=3, radius=2)
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document stands in the benchmark, and in which items."""
+    found = decontaminate.contamination(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"), decontaminate.contaminated().alias("contaminated"),
+    )
+
+
+def chat_digests(turns: DataFrame) -> DataFrame:
+    """Format conversations as training examples and report, for each, what the examples hold."""
+    read_back = chat.examples(turns).select(
+        "conv_id", "last_turn", chat.trainable().alias("reply"), F.length("text").cast("long").alias("chars"), F.when(F.col("complete"), F.col("text")).alias("whole"),
+    )
+    talks = read_back.groupBy("conv_id").agg(
+        F.sort_array(F.collect_list(F.struct("last_turn", "reply"))).alias("replies"), F.sum("chars").alias("formatted_chars"), F.get(F.collect_list("whole"), F.lit(0)).alias("whole"),
+    ).select("conv_id", "formatted_chars", chat.turns_of(F.col("whole")).alias("turns"), F.array_join("replies.reply", "").alias("trained"))
+    return talks.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), ""), 256).alias("turns_sha256"),
+        F.length("trained").cast("long").alias("loss_chars"),
+        F.sha2("trained", 256).alias("loss_sha256"),
+        "formatted_chars",
+    )
