@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from candlewick.llm import bpe, chat, decontaminate, secrets, simhash, token_files, toxicity
+from candlewick.llm import bpe, chat, decontaminate, outliers, secrets, simhash, token_files, toxicity
 from candlewick.llm.texts import read, whole
 from candlewick.session import output_folder
 
@@ -100,3 +100,9 @@ def chat_digests(turns: DataFrame) -> DataFrame:
         F.sha2("trained", 256).alias("loss_sha256"),
         "formatted_chars",
     )
+
+
+def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's text statistics and whether it is kept by the quality rules."""
+    judged = outliers.judge(read(spark, tables_dir, "documents"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "distance")
