@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from candlewick.llm import bpe, chat, decontaminate, outliers, secrets, simhash, token_files, toxicity
+from candlewick.llm import bpe, chat, decontaminate, outliers, passages, secrets, simhash, suffixes, token_files, toxicity
 from candlewick.llm.texts import read, whole
 from candlewick.session import output_folder
 
@@ -106,3 +106,15 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's text statistics and whether it is kept by the quality rules."""
     judged = outliers.judge(read(spark, tables_dir, "documents"))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "distance")
+
+
+def repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without strings of 400 bytes that stand anywhere else too."""
+    found = suffixes.without_repeats(read(spark, tables_dir, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without runs of 13 words that an earlier document has."""
+    found = passages.without_repeats(read(spark, tables_dir, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
