@@ -17,7 +17,6 @@ from pyspark.sql.functions import arrow_udf
 
 from candlewick.llm import repeats
 from candlewick.llm.texts import ascii_words
-from candlewick.session import cut_lineage
 
 SEED_WORDS = 4
 
@@ -47,9 +46,10 @@ def without_repeats(docs: DataFrame, window: int = 13, text: str = "text") -> Da
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x).astype(np.int64)) for x in zip(*found)], ["row", "doc_id", "first", "n", "seed", "digest"])
 
     known = rows.where("doc_id is not null")
-    seeds = cut_lineage(known.mapInArrow(anchors, "row long, doc_id long, first long, n long, seed long, digest long"))
+    # Computed twice rather than stored, since it is about as large as the texts.
+    seeds = known.mapInArrow(anchors, "row long, doc_id long, first long, n long, seed long, digest long")
     several = seeds.groupBy("seed").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").select("seed")
-    spans = repeats.repeated_spans(known, seeds.join(several, "seed").drop("seed"), window, word_hashes, earlier=True)
+    spans = repeats.repeated_spans(rows, seeds.join(several, "seed").drop("seed"), window, word_hashes, earlier=True)
 
     @arrow_udf("struct<n_words:long,n_removed:long,kept:string>")
     def keep(texts: pa.Array, spans: pa.Array) -> pa.Array:

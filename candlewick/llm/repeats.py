@@ -16,8 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
-from candlewick.llm.texts import whole
-from candlewick.session import cut_lineage
+from candlewick.llm.texts import stored, whole
 
 _BASE = 0x9E3779B97F4A7C15
 _powers = {base: np.ones(1, np.uint64) for base in (_BASE, pow(_BASE, -1, 2**64))}
@@ -87,7 +86,7 @@ def repeated_spans(rows: DataFrame, shared: DataFrame, window: int, unit_hashes:
     settled = (F.col("lowest.doc_id") < F.col("doc_id")) if earlier else (F.col("copies") > 1)
     looked_at = ~settled if earlier else (F.col("copies") == 1) | (F.col("lowest") == place)
     span = F.struct("first", "n", F.least("copies", F.lit(2)).alias("copies"))
-    spans = cut_lineage(placed.groupBy("row").agg(F.collect_list(F.when(settled, span)).alias("settled"), F.collect_list(F.when(looked_at, span)).alias("open")))
+    spans = stored(placed.groupBy("row").agg(F.collect_list(F.when(settled, span)).alias("settled"), F.collect_list(F.when(looked_at, span)).alias("open")), "spans")
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -98,11 +97,11 @@ def repeated_spans(rows: DataFrame, shared: DataFrame, window: int, unit_hashes:
                 columns = [np.full(len(starts), row), pa.array([doc_id] * len(starts), pa.int64()), starts, copies, found.view(np.int64)]
                 yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in columns], ["row", "doc_id", "at", "copies", "digest"])
 
-    opened = rows.dropDuplicates(["row"]) if earlier else rows
-    opened = opened.join(spans.where(F.size("open") > 0).select("row", "open"), "row")
-    single = cut_lineage(opened.select("row", "doc_id", "text", "open").mapInArrow(windows, "row long, doc_id long, at long, copies long, digest long"))
+    # Not stored: the texts are then shuffled once, for this join and for the one in with_spans.
+    opened = rows.join(spans.where(F.size("open") > 0).select("row", "open"), "row")
+    single = opened.select("row", "doc_id", "text", "open").mapInArrow(windows, "row long, doc_id long, at long, copies long, digest long")
     same = single.groupBy("digest").agg(F.sum("copies").alias("all"), F.min("doc_id").alias("lowest"))
-    again = single.join(same.where("all > 1"), "digest").where((F.col("lowest") < F.col("doc_id")) if earlier else F.lit(True))
+    again = single.join(same, "digest").where("lowest < doc_id" if earlier else "all > 1")
     late = again.groupBy("row").agg(F.collect_set("at").alias("late"))
     both = spans.select("row", "settled").join(late, "row", "left").withColumn("late", F.coalesce("late", F.array().cast("array<long>")))
     return both.select(

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.functions import arrow_udf
 
 from candlewick.llm import repeats
-from candlewick.session import cut_lineage
+from candlewick.llm.texts import stored
 
 SEED_BYTES = 48
 _ENTRY = struct.Struct("<HHB")
@@ -161,8 +161,8 @@ def without_repeats(docs: DataFrame, length: int = 400, text: str = "text") -> D
             columns = [pa.array(np.concatenate(x).astype(np.int64)) for x in zip(*found)]
             yield pa.RecordBatch.from_arrays([*columns, pa.array(seeds, pa.binary())], ["row", "first", "n", "digest", "seed"])
 
-    found = cut_lineage(rows.select("row", "text").mapInArrow(anchors, "row long, first long, n long, digest long, seed binary"))
-    again = repeated_suffixes(found, ranges=max(found.rdd.getNumPartitions(), int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
+    found = stored(rows.select("row", "text").mapInArrow(anchors, "row long, first long, n long, digest long, seed binary"), "suffixes")
+    again = repeated_suffixes(found, ranges=int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     shared = found.join(again, "seed").select("row", F.lit(0).cast("long").alias("doc_id"), "first", "n", "digest")
     spans = repeats.repeated_spans(rows, shared, length, byte_hashes, earlier=False)
 

@@ -8,7 +8,7 @@ from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from candlewick.session import ship_package
+from candlewick.session import output_folder, ship_package
 
 #: Rows in one Arrow batch.  Texts can be long, and a worker holds a whole batch.
 BATCH_ROWS = 1000
@@ -24,6 +24,17 @@ def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as compressed Parquet to the shared checkpoint folder and return what was written.
+
+    This cuts lineage like ``checkpoint`` and takes a fraction of its space for tables that grow with
+    the corpus.
+    """
+    folder = output_folder(df.sparkSession, name)
+    df.write.option("compression", "zstd").parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def whole(column: str | Column = "text") -> Column:
     """A text column with null read as the empty text."""
     return F.coalesce(F.col(column) if isinstance(column, str) else column, F.lit(""))
