@@ -9,6 +9,7 @@ where the segment stands in its shard.  A reader finds the block that holds any
 
 from __future__ import annotations
 
+import os
 import struct
 from collections.abc import Iterator
 from functools import cache
@@ -19,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 from tokenizers import Tokenizer
 
-from candlewick.llm.texts import ChunkCache, tokenizer_path, whole
+from candlewick.llm.texts import tokenizer_path, whole
 
 BLOCK = 1024
 #: minimum, number of ids, number of exceptions, bits for each packed id
@@ -58,17 +59,19 @@ def unpack_block(payload: bytes, start: int = 0) -> np.ndarray:
 
 
 @cache
-def _chunk_encoder(path: str) -> ChunkCache:
+def _tokenizer(path: str) -> Tokenizer:
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task on each core already
     tokenizer = Tokenizer.from_file(path)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    special = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    return tokenizer
 
-    def encode_many(chunks: list[str]) -> list[bytes]:
-        encoded = tokenizer.encode_batch_fast(chunks, add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in encoded]
 
-    return ChunkCache(encode_many, special)
+def _encoded(tokenizer: Tokenizer, texts: list[str], at_once: int = 100) -> Iterator[bytes]:
+    """The ids of each text as little-endian 32-bit integers, a few texts at a time."""
+    for i in range(0, len(texts), at_once):
+        for found in tokenizer.encode_batch_fast(texts[i : i + at_once], add_special_tokens=False):
+            yield np.array(found.ids, "<u4").tobytes()
 
 
 def write(docs: DataFrame, folder: str, shards: int, tokenizer_file: str | None = None, end_id: int = 0, text: str = "text") -> None:
@@ -81,10 +84,10 @@ def write(docs: DataFrame, folder: str, shards: int, tokenizer_file: str | None
     """
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, shard, start = _chunk_encoder(tokenizer_path(tokenizer_file)), TaskContext.get().partitionId(), 0
+        tokenizer, shard, start = _tokenizer(tokenizer_path(tokenizer_file)), TaskContext.get().partitionId(), 0
         last = struct.pack("<I", end_id)
         for number, batch in enumerate(batches):
-            encoded = [ids + last for ids in encoder.encode(batch["text"].to_pylist())]
+            encoded = [ids + last for ids in _encoded(tokenizer, batch["text"].to_pylist())]
             ids = np.frombuffer(b"".join(encoded), "<u4")
             blocks = [pack_block(ids[i : i + BLOCK]) for i in range(0, len(ids), BLOCK)]
             starts = np.cumsum([0, *map(len, blocks)])[:-1]
