@@ -57,7 +57,7 @@ def feature_build_job(spark: SparkSession, tables_dir: str, output_dir: str | No
     feats = materialize(FT.feature_table(priced, keys=keys))
     cols = FT.feature_columns(["symbol"]) + ["interval"]
     feats.select(*cols).write.mode("overwrite").partitionBy("interval").parquet(f"{out}/features")
-    stored = spark.read.parquet(f"{out}/features").select(*cols)
+    stored = spark.read.schema(feats.select(*cols).schema).parquet(f"{out}/features").select(*cols)
     write_candle_csv(stored, f"{out}/features_csv", keys)
     FT.label_balance(stored, keys).write.mode("overwrite").parquet(f"{out}/balance")
     feats.unpersist()

@@ -36,7 +36,9 @@ def quote_batch(spark: SparkSession, ticks_path: str, quotes_path: str):
         touched = ticks.select("symbol").distinct()
         stored = spark.read.parquet(ticks_path).join(touched, "symbol", "left_semi")
         once = first_delivery(stored, ["symbol"]).withColumn("timestamp", F.timestamp_millis("point_ms"))
-        upsert(spark, quotes_path, quotes_from_ticks(once), ["symbol"], ["as_of"])
+        # A late point can change the older price without moving as_of; the row made from more ticks then wins.
+        ticks_seen = once.groupBy("symbol").agg(F.count("*").alias("ticks"))
+        upsert(spark, quotes_path, quotes_from_ticks(once).join(ticks_seen, "symbol"), ["symbol"], ["as_of", "ticks"])
     return run
 
 
@@ -49,4 +51,5 @@ def start_quote_stream(spark: SparkSession, points: DataFrame, ticks_path: str,
 
 
 def current_quotes(spark: SparkSession, quotes_path: str) -> DataFrame | None:
-    return read_latest(spark, quotes_path)
+    quotes = read_latest(spark, quotes_path)
+    return None if quotes is None else quotes.drop("ticks")

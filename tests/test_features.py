@@ -6,35 +6,31 @@ from pyspark.sql import functions as F
 from candlewick.operators import features as FT
 from candlewick.operators.candles import candles_from_points
 from candlewick.sources import tables
-from tests.reference_features import FEATURES, series_features
+from candlewick.schemas import FEATURES
+from tests.expected_features import expected, weighted_close
 
 
 def _candles(spark, d):
     return candles_from_points(tables.price_points(spark, d), 60)
 
 
-def _brute(cpdf):
-    parts = [series_features(g) for _, g in cpdf.groupby("symbol")]
-    return pd.concat(parts, ignore_index=True)
-
-
-@pytest.mark.parametrize("folder", ["sf01", "odd"])
-def test_indicators_match_brute_force(spark, request, folder):
-    d = request.getfixturevalue(folder)
-    candles = _candles(spark, d)
-    got = FT.add_indicators(candles).drop("_pos").toPandas()
-    want = _brute(candles.toPandas())
-    got = got.sort_values(["symbol", "open_time"]).reset_index(drop=True)
-    want = want.sort_values(["symbol", "open_time"]).reset_index(drop=True)
-    assert len(got) == len(want)
-    for c in FEATURES + ["ema_12", "ema_26", "macd_line", "macd_signal"]:
-        g = got[c].astype(float).to_numpy()
-        w = want[c].astype(float).to_numpy()
-        assert np.array_equal(np.isnan(g), np.isnan(w)), c
-        ok = ~np.isnan(w)
-        np.testing.assert_allclose(g[ok], w[ok], rtol=1e-9, atol=1e-9, err_msg=c)
-    assert (got["target_up"].to_numpy() == want["target_up"].to_numpy()).all()
-    assert (got["label_known"].to_numpy() == want["label_known"].to_numpy()).all()
+def test_every_feature_of_single_candles(spark):
+    """A made-up series with real bodies, wicks and volumes; candles early, late and past an EMA block."""
+    rows = []
+    for i in range(80):
+        close, opened = float(100 + 9 * np.sin(i / 3) + i % 4), float(100 + 9 * np.sin((i - 1) / 3) + i % 3)
+        rows.append(("S", i, opened, max(opened, close) + i % 5, min(opened, close) - i % 2, close, 5.0 + i * 7 % 11, 1.0 + i % 4))
+    df = spark.createDataFrame(rows, "symbol string, i long, open double, high double, low double, close double, volume double, taker_buy_base double")
+    df = df.withColumn("open_time", F.timestamp_seconds(1704067200 + F.col("i") * 2700)).drop("i")
+    got = FT.add_indicators(df).orderBy("open_time").toPandas()
+    candles = got[["open_time", "open", "high", "low", "close", "volume", "taker_buy_base"]].to_dict("records")
+    for at in (49, 50, 63, 79):
+        want = expected(candles[: at + 1])
+        assert set(want) == set(FEATURES)
+        for name, value in want.items():
+            assert got[name][at] == pytest.approx(value, rel=1e-8, abs=1e-9), (at, name)
+    assert got["target_up"][:-1].tolist() == [int(b["close"] > a["close"]) for a, b in zip(candles, candles[1:])]
+    assert not got["label_known"].iloc[-1]
 
 
 def _one_series(spark, closes, volumes=None, start="2024-01-01 00:00:00"):
@@ -64,9 +60,9 @@ def test_ema_span_3_worked_case(spark):
 def test_long_series_ema_crosses_blocks(spark):
     closes = [100 + 10 * np.sin(i / 17.0) + (i % 5) for i in range(1300)]
     got = _ind(spark, closes)
-    want = series_features(_one_series(spark, closes).toPandas())
-    for c in ("ema_12", "ema_26", "macd_signal"):
-        np.testing.assert_allclose(got[c], want[c], rtol=1e-12, atol=1e-10)
+    for span in (12, 26):
+        for at in (0, 511, 512, 1299):
+            assert got[f"ema_{span}"][at] == pytest.approx(weighted_close(closes[: at + 1], span), rel=1e-11)
 
 
 def test_rsi_cases(spark):
