@@ -11,11 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlewick.operators.ticks import clean_points
+from candlewick.operators.ticks import DAY_MS, clean_points
 from candlewick.schemas import CANDLE_COLUMNS
 
 MINUTE_MS = 60_000
-DAY_MS = 86_400_000
 
 
 def _as_col(value) -> Column:

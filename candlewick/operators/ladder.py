@@ -135,14 +135,23 @@ def ladder_view(spark: SparkSession, runs: DataFrame, counts: DataFrame, winners
                       "candles", F.coalesce("chosen", F.lit(False)).alias("chosen"))
 
 
-def adaptive_tick_candles(ticks: DataFrame, instruments: DataFrame,
+def adaptive_tick_candles(points: DataFrame, instruments: DataFrame,
                           min_required: int = MIN_REQUIRED) -> DataFrame:
-    """The ladder over stored ticks: each rung looks back from the series' latest tick."""
-    spark = ticks.sparkSession
-    latest = T.latest_tick_time(ticks)
-    staged = with_symbol_width(ticks.join(latest, "symbol"), instruments)
-    staged = staged.crossJoin(ladder_table(spark)).withColumn("candle_minutes", rung_minutes())
-    span = F.make_dt_interval(F.col("days"))
-    kept = staged.where((F.col("timestamp") > F.col("as_of") - span) & (F.col("timestamp") <= F.col("as_of")))
+    """The ladder over landed price points: each rung looks back from the series' latest tick.
+
+    Points older than the longest look-back go before ticks are de-duplicated,
+    and each tick is then copied only to the rungs that reach back to it.
+    """
+    points = T.clean_points(points)
+    latest = points.groupBy("symbol").agg(F.max("point_ms").alias("_latest"))
+    age = F.col("_latest") - F.col("point_ms")
+    recent = points.join(latest, "symbol").where(age < max(days for _, days, _ in LADDER) * DAY_MS)
+    ticks = with_symbol_width(T.first_delivery(recent, ["symbol", "_latest"]), instruments)
+    rungs = F.array(*(F.struct(F.lit(rung).alias("rung"), F.lit(days).alias("days"), F.lit(minutes).cast("int").alias("rung_minutes"))
+                      for rung, days, minutes in LADDER))
+    reached = F.filter(rungs, lambda r: age < r["days"].cast("long") * DAY_MS)
+    kept = (ticks.select("symbol", "requested_minutes", "price", "volume", F.timestamp_millis("point_ms").alias("timestamp"),
+                         F.inline(reached))
+            .withColumn("candle_minutes", rung_minutes()))
     candles = resample(kept, "candle_minutes", ["symbol"], extra=["rung", "candle_minutes"])
     return winning_candles(candles, min_required)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from candlewick.functions.values import nan_to_null
 from candlewick.schemas import PAIRS
 
+DAY_MS = 86_400_000
 TICK_COLUMNS = ("symbol", "timestamp", "price", "volume", "point_id")
 
 
@@ -53,21 +54,16 @@ def latest_tick_time(ticks: DataFrame, keys=("symbol",)) -> DataFrame:
     return ticks.groupBy(*keys).agg(F.max("timestamp").alias("as_of"))
 
 
-def lookback(ticks: DataFrame, days: int = 2, as_of=None, keys=("symbol",)) -> DataFrame:
-    """Ticks with ``as_of - days < timestamp <= as_of``.
+def lookback(ticks: DataFrame, days: int = 2, keys=("symbol",)) -> DataFrame:
+    """Ticks of the last ``days`` days before each series' own latest tick."""
+    joined = ticks.join(latest_tick_time(ticks, keys), list(keys))
+    return joined.where(F.col("timestamp") > F.col("as_of") - F.expr(f"INTERVAL {int(days)} DAYS")).select(*ticks.columns)
 
-    ``as_of`` is a timestamp literal applied to every series, or by default each
-    series' own latest tick.  A literal keeps the filter pushable to the scan.
-    """
-    span = F.expr(f"INTERVAL {int(days)} DAYS")
-    if as_of is not None:
-        limit = F.lit(as_of).cast("timestamp")
-        return ticks.where((F.col("timestamp") > limit - span) & (F.col("timestamp") <= limit))
-    latest = latest_tick_time(ticks, keys)
-    joined = ticks.join(latest, list(keys))
-    return (joined
-            .where((F.col("timestamp") > F.col("as_of") - span) & (F.col("timestamp") <= F.col("as_of")))
-            .select(*ticks.columns))
+
+def points_until(points: DataFrame, days: int, as_of) -> DataFrame:
+    """Price points with ``as_of - days < time <= as_of``, by a filter that reaches the scan."""
+    limit = F.unix_millis(F.lit(as_of).cast("timestamp"))
+    return points.where((F.col("point_ms") > limit - int(days) * DAY_MS) & (F.col("point_ms") <= limit))
 
 
 def _pair_entries(pairs: Column) -> Column:

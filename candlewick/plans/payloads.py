@@ -93,6 +93,5 @@ def candle_history_job(spark: SparkSession, tables_dir: str, output_dir: str | N
 
 def adaptive_candles_ticks(spark: SparkSession, tables_dir: str, min_required: int = L.MIN_REQUIRED) -> DataFrame:
     """The ladder over stored tick history, looking back from each symbol's latest tick."""
-    ticks = T.price_ticks(tables.price_points(spark, tables_dir))
-    chosen = L.adaptive_tick_candles(ticks, tables.instruments(spark, tables_dir), min_required)
+    chosen = L.adaptive_tick_candles(tables.price_points(spark, tables_dir), tables.instruments(spark, tables_dir), min_required)
     return chosen.select(*LADDER_COLUMNS)

@@ -61,7 +61,10 @@ def candle_position(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def lookback_window(spark: SparkSession, tables_dir: str, days: int = 2, as_of=None) -> DataFrame:
     """Each symbol's ticks in the last ``days`` days up to ``as_of`` (default: its latest tick)."""
-    return T.lookback(price_ticks(spark, tables_dir), days, as_of)
+    points = tables.price_points(spark, tables_dir)
+    if as_of is None:
+        return T.lookback(T.price_ticks(points), days)
+    return T.price_ticks(T.points_until(points, days, as_of))
 
 
 def requested_width(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -75,15 +78,17 @@ def quote_24h(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest price per symbol and its percent change against the last price at least 24 hours older.
 
     Two grouped aggregates with map-side partial phases replace a time-range
-    window, so a busy symbol never has to be sorted in one task.
+    window, so a busy symbol never has to be sorted in one task.  Both need the
+    same columns of the same ticks, so Spark scans and shuffles the points once.
     """
-    ticks = price_ticks(spark, tables_dir).where(F.col("price").isNotNull())
-    latest = ticks.groupBy("symbol").agg(F.max("timestamp").alias("as_of"),
-                                         F.max_by("price", "timestamp").alias("price"))
-    older = (ticks.join(latest.select("symbol", "as_of"), "symbol")
-             .where(F.col("timestamp") <= F.col("as_of") - F.expr("INTERVAL 24 HOURS"))
-             .groupBy("symbol").agg(F.max_by("price", "timestamp").alias("price_then")))
-    quote = latest.join(older, "symbol", "left")
+    ticks = price_ticks(spark, tables_dir).where(F.col("price").isNotNull()).select("symbol", "timestamp", "price")
+    latest = ticks.groupBy(F.col("symbol").alias("quoted")).agg(F.max(F.struct("timestamp", "price")).alias("last"))
+    day_old = F.col("timestamp") <= F.col("last.timestamp") - F.expr("INTERVAL 24 HOURS")
+    # Null-safe, since a plain join would filter one side by symbol and scan the points again for it.
+    quote = (ticks.join(latest, F.col("symbol").eqNullSafe(F.col("quoted")))
+             .groupBy("symbol", F.col("last.timestamp").alias("as_of"), F.col("last.price").alias("_price"))
+             .agg(F.max_by("price", F.when(day_old, F.col("timestamp"))).alias("price_then"))
+             .withColumnRenamed("_price", "price"))
     return quote.select("symbol", "as_of", "price", "price_then",
                         (100 * (F.try_divide(F.col("price"), F.col("price_then")) - 1)).alias("change_24h_pct"))
 
