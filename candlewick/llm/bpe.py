@@ -16,6 +16,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql.functions import arrow_udf
 from tokenizers import pre_tokenizers
@@ -45,8 +46,11 @@ class TrieEncoder:
         pairs = [pair if isinstance(pair, list) else pair.split(" ") for pair in model["merges"]]
         self._rank = {(a, b): rank for rank, (a, b) in enumerate(pairs)}
         self._halves = {a + b: (a, b) for a, b in reversed(pairs)}
-        #: Every end of a token, with the token's id where that end is itself a token, else -1.
-        self._tails = {token[i:]: -1 for token in self._ids for i in range(len(token))} | self._ids
+        #: Every beginning of a token, with length and id of the tokens that it ends with, longest first.
+        self._heads: dict[str, tuple[tuple[int, int], ...]] = {"": ()}
+        for head in sorted({token[:i] for token in self._ids for i in range(1, len(token) + 1)}, key=len):
+            shorter = next(found for i in range(1, len(head) + 1) if (found := self._heads.get(head[i:])) is not None)
+            self._heads[head] = ((len(head), self._ids[head]), *shorter) if head in self._ids else shorter
         self._token = {i: token for token, i in self._ids.items()}
         self._length = {i: len(token) for i, token in self._token.items()}
         self._apart: dict[tuple[int, int], bool] = {}
@@ -59,6 +63,7 @@ class TrieEncoder:
         self._letters = {byte: letter for letter, byte in letters.items()}
         self._bytes = {i: bytes(map(letters.__getitem__, token)) for token, i in self._ids.items()}
         self._bytes |= {i: token.encode() for token, i in special.items()}
+        self._byte_table = pa.array(map(self._bytes.get, range(max(self._bytes) + 1)), pa.binary())
         self._chunks = ChunkCache(self._encode_chunks, list(special))
 
     def _edge(self, token: str, side: int) -> list[tuple[str, float]]:
@@ -88,27 +93,28 @@ class TrieEncoder:
         """The ids of each word, given in byte letters, as little-endian 32-bit integers.
 
         Sorted words are the trie in depth-first order: ``last`` holds the last token for each node
-        from the root to the current one, and the next word keeps the part it shares.
+        from the root to the current one, and ``begins`` where the longest beginning of a
+        token starts that reaches it.  The next word keeps the part it shares.
         """
         found: dict[str, bytes] = {}
-        tails, apart = self._tails, self._apart
-        last, before = [-1], ""
+        heads, apart = self._heads, self._apart
+        last, begins, before = [-1], [0], ""
         for word in sorted(words):
             shared = 0
             for a, b in zip(before, word):
                 if a != b:
                     break
                 shared += 1
-            del last[shared + 1 :]
+            del last[shared + 1 :], begins[shared + 1 :]
+            start = begins[shared]
             for end in range(shared + 1, len(word) + 1):
-                start, candidates = end - 1, []
-                while start >= 0 and (token := tails.get(word[start:end])) is not None:
-                    if token >= 0:
-                        candidates.append((last[start], token))
-                    start -= 1
-                for pair in reversed(candidates):
+                while (candidates := heads.get(word[start:end])) is None:
+                    start += 1
+                begins.append(start)
+                for length, token in candidates:
+                    pair = (last[end - length], token)
                     if pair[0] < 0 or (apart[pair] if pair in apart else self._stay_apart(pair)):
-                        last.append(pair[1])
+                        last.append(token)
                         break
             tokens, end = [], len(word)
             while end:
@@ -141,8 +147,14 @@ class TrieEncoder:
         """The ids of each text as little-endian 32-bit integers."""
         return self._chunks.encode(texts)
 
-    def decode(self, ids: list[int]) -> str:
-        return b"".join(map(self._bytes.__getitem__, ids)).decode("utf-8", "replace")
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        """The text of each list of ids; bytes that aren't UTF-8 become replacement characters."""
+        ends = np.cumsum([0, *pc.fill_null(pc.list_value_length(ids), 0).to_pylist()])
+        joined = pc.binary_join(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), self._byte_table.take(ids.flatten())), b"")
+        try:
+            return joined.cast(pa.string())
+        except pa.ArrowInvalid:
+            return pa.array([text.decode("utf-8", "replace") for text in joined.to_pylist()], pa.string())
 
 
 @cache
@@ -180,6 +192,6 @@ def decode(ids: str | Column, tokenizer_file: str | None = None) -> Column:
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bpe = encoder(tokenizer_path(tokenizer_file))
         for lists in batches:
-            yield pa.array([bpe.decode(x or []) for x in lists.to_pylist()], pa.string())
+            yield bpe.decode(lists)
 
     return decoded(ids)
