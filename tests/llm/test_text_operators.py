@@ -21,6 +21,14 @@ def test_bpe_equals_the_tokenizer_and_decodes(docs, texts, ids):
         assert row["ids"] == ids[row["doc_id"]] and row["text"] == texts[row["doc_id"]]
 
 
+def test_ids_that_are_not_text_decode_as_the_tokenizer_does(spark):
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    lists = [[200, 201, 130], [], None, [0, 40, 0]]
+    rows = spark.createDataFrame([(i, x) for i, x in enumerate(lists)], "i int, ids array<int>")
+    found = {row["i"]: row["text"] for row in rows.select("i", bpe.decode("ids").alias("text")).collect()}
+    assert found == {i: tokenizer.decode(x or [], skip_special_tokens=False) for i, x in enumerate(lists)}
+
+
 def test_token_files_hold_all_ids_in_order(spark, docs, ids, tmp_path):
     token_files.write(docs, f"{tmp_path}/ids", shards=3)
     found, start = {row["doc_id"]: row for row in token_files.read(spark, f"{tmp_path}/ids").collect()}, 0
