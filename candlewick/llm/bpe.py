@@ -143,8 +143,8 @@ class TrieEncoder:
     def _special_parts(self, text: str) -> list[str]:
         return re.split(self._special_pattern, text) if self._special_ids else [text]
 
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """The ids of each text as little-endian 32-bit integers."""
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of each text."""
         return self._chunks.encode(texts)
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
@@ -163,12 +163,6 @@ def encoder(path: str) -> TrieEncoder:
     return TrieEncoder(path)
 
 
-def id_lists(encoded: list[bytes]) -> pa.ListArray:
-    """An Arrow array of id lists from the ids' bytes."""
-    ends = np.cumsum([0, *map(len, encoded)]) // 4
-    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(encoded), "<i4")))
-
-
 def encode(text: str | Column, tokenizer_file: str | None = None) -> Column:
     """The token ids of a text column, as ``array<int>``.  Null and empty texts have no ids.
 
@@ -180,7 +174,7 @@ def encode(text: str | Column, tokenizer_file: str | None = None) -> Column:
     def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bpe = encoder(tokenizer_path(tokenizer_file))
         for texts in batches:
-            yield id_lists(bpe.encode(texts.to_pylist()))
+            yield bpe.encode(texts)
 
     return token_ids(text)
 

@@ -6,6 +6,9 @@ import os
 import re
 from collections.abc import Callable, Iterable
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from candlewick.session import output_folder, ship_package
@@ -14,7 +17,8 @@ from candlewick.session import output_folder, ship_package
 BATCH_ROWS = 1000
 
 #: A space inside a longer run of white space; cutting there would change how the run is tokenized.
-_INNER_SPACE = re.compile(r"\s \s|  ")
+_SPACE = r"[\x09-\x0D\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+_INNER_SPACE = f"{_SPACE} {_SPACE}|  "
 
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -50,35 +54,60 @@ def tokenizer_path(path: str | None, file: str = "byte_bpe_50k.json") -> str:
     return path or os.path.join(os.environ["TOKENIZER_DIR"], file)
 
 
+def id_lists(encoded: Iterable[bytes]) -> pa.ListArray:
+    """An Arrow array of id lists from the ids' bytes."""
+    encoded = list(encoded)
+    ends = np.cumsum([0, *map(len, encoded)]) // 4
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(encoded), "<i4")))
+
+
 class ChunkCache:
-    """Encodes texts to token ids chunk by chunk, each distinct chunk once.
+    """Encodes texts to token ids chunk by chunk, each distinct chunk of a batch once.
 
     A byte-level tokenizer never joins letters across a single space, so a text is cut before each
     space and the encodings of its chunks, one after another, are the encoding of the text.  Texts
-    where that cut isn't safe (runs of white space, special tokens) are one chunk.  ``encode_many``
+    where that cut isn't safe (runs of white space, special tokens) are encoded whole.  ``encode_many``
     gets a list of distinct chunks and returns the ids of each as little-endian 32-bit integers.
-    At ``limit`` entries the cache starts anew, which bounds memory and changes no result.
+    Chunks seen lately are remembered, about ``limit`` of them, which bounds memory and changes no result.
     """
 
     def __init__(self, encode_many: Callable[[list[str]], Iterable[bytes]], special: list[str], limit: int = 400_000):
-        self._encode_many, self._special, self._limit = encode_many, special, limit
-        self._known: dict[str, bytes] = {}
-
-    def chunks(self, text: str) -> list[str]:
-        if _INNER_SPACE.search(text) or any(token in text for token in self._special):
-            return [text]
-        first, *rest = text.split(" ")
-        return ([first] if first else []) + [" " + piece for piece in rest]
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
+        self._encode_many, self._limit = encode_many, limit
+        self._inseparable = "|".join([_INNER_SPACE, *map(re.escape, special)])
+        self._recent: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
+
+    def _ids_of(self, chunks: list[str]) -> list[bytes]:
+        if len(self._recent) > self._limit // 2:
+            self._recent, self._older = {}, self._recent
+        recent, older = self._recent, self._older
+        missing = []
+        for chunk in chunks:
+            if chunk not in recent:
+                if chunk in older:
+                    recent[chunk] = older[chunk]
+                else:
+                    missing.append(chunk)
+        recent.update(zip(missing, self._encode_many(missing), strict=True))
+        return [recent[chunk] for chunk in chunks]
+
+    def _encode_cut(self, texts: pa.Array) -> pa.ListArray:
+        cut = pc.split_pattern(texts, " ")
+        ends, pieces = cut.offsets.to_numpy(), cut.values.dictionary_encode()
+        first = cut.values.take(cut.offsets[:-1]).dictionary_encode()  # has no space before it
+        ids = id_lists(self._ids_of([" " + piece for piece in pieces.dictionary.to_pylist()] + first.dictionary.to_pylist()))
+        at = pieces.indices.to_numpy().copy()
+        at[ends[:-1]] = first.indices.to_numpy() + len(pieces.dictionary)
+        bounds = np.r_[0, np.cumsum(np.diff(ids.offsets.to_numpy())[at])][ends]
+        return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), ids.take(pa.array(at)).flatten())
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text; null and empty texts have none."""
-        cut = [self.chunks(text or "") for text in texts]
-        if len(self._known) > self._limit:
-            self._known.clear()
-        missing = [chunk for chunk in set().union(*cut) if chunk not in self._known]
-        self._known.update(zip(missing, self._encode_many(missing), strict=True))
-        found = [b"".join(map(self._known.__getitem__, chunks)) for chunks in cut]
-        for chunks in cut:
-            if len(chunks) == 1:  # often a whole text, which rarely comes again
-                self._known.pop(chunks[0], None)
-        return found
+        texts = pc.fill_null(texts, "")
+        inseparable = pc.match_substring_regex(texts, self._inseparable)
+        found = [self._encode_cut(texts.filter(pc.invert(inseparable)))]
+        found += [id_lists(self._encode_many([text])) for text in texts.filter(inseparable).to_pylist()]
+        if len(found) == 1:
+            return found[0]
+        back = np.argsort(np.argsort(inseparable.to_numpy(zero_copy_only=False), kind="stable"))
+        return pa.concat_arrays(found).take(pa.array(back))

@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 from tokenizers import Tokenizer
 
-from candlewick.llm.texts import tokenizer_path, whole
+from candlewick.llm.texts import ChunkCache, tokenizer_path, whole
 
 BLOCK = 1024
 #: minimum, number of ids, number of exceptions, bits for each packed id
@@ -59,19 +59,25 @@ def unpack_block(payload: bytes, start: int = 0) -> np.ndarray:
 
 
 @cache
-def _tokenizer(path: str) -> Tokenizer:
+def _encoder(path: str) -> ChunkCache:
+    """The tokenizers library behind a cache, one for each worker process."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task on each core already
     tokenizer = Tokenizer.from_file(path)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    return tokenizer
 
+    def encode_many(chunks: list[str], at_once: int = 1000) -> Iterator[bytes]:
+        for i in range(0, len(chunks), at_once):
+            for found in tokenizer.encode_batch_fast(chunks[i : i + at_once], add_special_tokens=False):
+                yield np.array(found.ids, "<u4").tobytes()
 
-def _encoded(tokenizer: Tokenizer, texts: list[str], at_once: int = 100) -> Iterator[bytes]:
-    """The ids of each text as little-endian 32-bit integers, a few texts at a time."""
-    for i in range(0, len(texts), at_once):
-        for found in tokenizer.encode_batch_fast(texts[i : i + at_once], add_special_tokens=False):
-            yield np.array(found.ids, "<u4").tobytes()
+    return ChunkCache(encode_many, [token.content for token in tokenizer.get_added_tokens_decoder().values()])
+
+
+def _with_end(lists: pa.ListArray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+    """All ids with ``end_id`` after each list, and how many each list then has."""
+    ends = lists.offsets.to_numpy()
+    return np.insert(lists.values.to_numpy().view("<u4"), ends[1:], end_id), np.diff(ends) + 1
 
 
 def write(docs: DataFrame, folder: str, shards: int, tokenizer_file: str | None = None, end_id: int = 0, text: str = "text") -> None:
@@ -84,14 +90,12 @@ def write(docs: DataFrame, folder: str, shards: int, tokenizer_file: str | None
     """
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, shard, start = _tokenizer(tokenizer_path(tokenizer_file)), TaskContext.get().partitionId(), 0
-        last = struct.pack("<I", end_id)
+        encoder, shard, start = _encoder(tokenizer_path(tokenizer_file)), TaskContext.get().partitionId(), 0
         for number, batch in enumerate(batches):
-            encoded = [ids + last for ids in _encoded(tokenizer, batch["text"].to_pylist())]
-            ids = np.frombuffer(b"".join(encoded), "<u4")
+            ids, sizes = _with_end(encoder.encode(batch["text"]), end_id)
             blocks = [pack_block(ids[i : i + BLOCK]) for i in range(0, len(ids), BLOCK)]
             starts = np.cumsum([0, *map(len, blocks)])[:-1]
-            row = [shard, number, start, len(ids), batch["doc_id"].to_pylist(), [len(x) // 4 for x in encoded], starts, b"".join(blocks)]
+            row = [shard, number, start, len(ids), batch["doc_id"].to_pylist(), sizes, starts, b"".join(blocks)]
             yield pa.RecordBatch.from_arrays([pa.array([x], kind) for x, kind in zip(row, _ARROW.types)], schema=_ARROW)
             start += len(ids)
 
