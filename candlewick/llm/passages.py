@@ -49,7 +49,7 @@ def without_repeats(docs: DataFrame, window: int = 13, text: str = "text") -> Da
     # Computed twice rather than stored, since it is about as large as the texts.
     seeds = known.mapInArrow(anchors, "row long, doc_id long, first long, n long, seed long, digest long")
     several = seeds.groupBy("seed").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").select("seed")
-    spans = repeats.repeated_spans(rows, seeds.join(several, "seed").drop("seed"), window, word_hashes, earlier=True)
+    spans = repeats.repeated_spans(rows, seeds.join(several, "seed").drop("seed").withColumn("lead", F.lit(0).cast("long")), window, word_hashes, earlier=True)
 
     @arrow_udf("struct<n_words:long,n_removed:long,kept:string>")
     def keep(texts: pa.Array, spans: pa.Array) -> pa.Array:

@@ -2,8 +2,9 @@
 
 Each window of a fixed length has one anchor: its part with the lowest hash.  Equal windows have the same
 anchor, so only documents that share anchors need a closer look.  Neighbouring windows with one anchor
-form a block.  Blocks are compared whole first, which settles the inside of copied passages; windows
-are compared one by one only in one copy of each block, which settles where passages begin and end.
+form a block.  Blocks are compared whole first, which settles the inside of copied passages; pieces of a
+block, and then single windows, are compared only in one copy of each block, which settles where passages
+begin and end.
 Contents are compared by 64-bit digests, so about one window in 2^64 / (number of windows) may be taken
 for a repeat by mistake.
 """
@@ -74,36 +75,60 @@ def keyed(docs: DataFrame, text: str) -> DataFrame:
     return rows.select("doc_id", F.xxhash64("doc_id", "text").alias("row"), "text")
 
 
-def repeated_spans(rows: DataFrame, shared: DataFrame, window: int, unit_hashes: Callable[[str], np.ndarray], earlier: bool) -> DataFrame:
+def repeated_spans(rows: DataFrame, shared: DataFrame, window: int, unit_hashes: Callable[[str], np.ndarray], earlier: bool, piece: int = 1) -> DataFrame:
     """Spans of the repeated windows of each row, as ``row``, ``starts`` and ``sizes`` (windows in a span).
 
-    ``shared`` has the blocks whose anchors are found more than once: row, doc_id, first, n and digest.
-    A window counts as repeated if it is found anywhere else or, with ``earlier``, in a smaller doc_id.
+    ``shared`` has the blocks whose anchors are found more than once: row, doc_id, lead (units from the
+    first window to the anchor), first, n and digest.  A window counts as repeated if it is found anywhere else or, with ``earlier``, in a smaller
+    doc_id.  With ``piece``, blocks that aren't settled whole are compared in pieces of that many windows
+    before single windows are, which pays for long windows.
     """
-    place = F.struct("doc_id", "row", "first")
+    place = F.struct("doc_id", "row", "first", "n", "lead")  # every column, so that both uses read one shuffle
     same = shared.groupBy("digest").agg(F.count("*").alias("copies"), F.min(place).alias("lowest"))
     placed = shared.join(same, "digest")
     settled = (F.col("lowest.doc_id") < F.col("doc_id")) if earlier else (F.col("copies") > 1)
     looked_at = ~settled if earlier else (F.col("copies") == 1) | (F.col("lowest") == place)
-    span = F.struct("first", "n", F.least("copies", F.lit(2)).alias("copies"))
+    span = F.struct("lead", "first", "n", F.least("copies", F.lit(2)).alias("copies"))
     spans = stored(placed.groupBy("row").agg(F.collect_list(F.when(settled, span)).alias("settled"), F.collect_list(F.when(looked_at, span)).alias("open")), "spans")
 
-    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row, doc_id, text, spans in zip(*(batch[name].to_pylist() for name in ("row", "doc_id", "text", "open"))):
-                starts = np.concatenate([np.arange(x["first"], x["first"] + x["n"]) for x in spans])
-                copies = np.repeat([x["copies"] for x in spans], [x["n"] for x in spans])
-                found = Digests(unit_hashes(text)).of(starts, window)
-                columns = [np.full(len(starts), row), pa.array([doc_id] * len(starts), pa.int64()), starts, copies, found.view(np.int64)]
-                yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in columns], ["row", "doc_id", "at", "copies", "digest"])
-
-    # Not stored: the texts are then shuffled once, for this join and for the one in with_spans.
-    opened = rows.join(spans.where(F.size("open") > 0).select("row", "open"), "row")
-    single = opened.select("row", "doc_id", "text", "open").mapInArrow(windows, "row long, doc_id long, at long, copies long, digest long")
-    same = single.groupBy("digest").agg(F.sum("copies").alias("all"), F.min("doc_id").alias("lowest"))
-    again = single.join(same, "digest").where("lowest < doc_id" if earlier else "all > 1")
-    late = again.groupBy("row").agg(F.collect_set("at").alias("late"))
-    both = spans.select("row", "settled").join(late, "row", "left").withColumn("late", F.coalesce("late", F.array().cast("array<long>")))
+    def pieces(opened: DataFrame, size: int) -> DataFrame:
+        """The open spans of each row in pieces of ``size`` windows, counted from the anchor.
+
+        ``core`` is the digest of what all windows of a piece have in common, ``digest`` that of the whole.
+        """
+
+        def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for row, doc_id, text, found in zip(*(batch[name].to_pylist() for name in ("row", "doc_id", "text", "open"))):
+                    sizes = [x["n"] for x in found]
+                    starts = np.concatenate([np.arange(x["first"], x["first"] + x["n"]) for x in found])
+                    at, copies = (np.repeat(x, sizes) for x in ([x["first"] + x["lead"] for x in found], [x["copies"] for x in found]))
+                    end = at - (at - starts) // size * size  # the last window that the piece can have
+                    new = np.flatnonzero(np.r_[True, (end[1:] != end[:-1]) | (at[1:] != at[:-1])])
+                    first, n, digests = starts[new], np.diff(np.r_[new, len(starts)]), Digests(unit_hashes(text))
+                    core, digest = digests.of(end[new], window - size + 1), digests.of(first, n + window - 1)
+                    columns = [np.full(len(new), row), pa.array([doc_id] * len(new), pa.int64()), at[new] - first, first, n, copies[new], core.view(np.int64), digest.view(np.int64)]
+                    yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in columns], ["row", "doc_id", "lead", "first", "n", "copies", "core", "digest"])
+
+        # Not stored: the texts are then shuffled once, for these joins and for the one in with_spans.
+        opened = rows.join(opened.where(F.size("open") > 0).select("row", "open"), "row")
+        return opened.select("row", "doc_id", "text", "open").mapInArrow(cut, "row long, doc_id long, lead long, first long, n long, copies long, core long, digest long")
+
+    opened, found = spans, spans.select("row", "settled")
+    if piece > 1:
+        parts = pieces(spans, piece)
+        same = parts.groupBy("core").agg(F.count("*").alias("found"), (F.min("digest") == F.max("digest")).alias("alike"), F.min("doc_id").alias("lowest")).where("found > 1")
+        part = F.struct("alike", "lowest", "doc_id", "lead", "first", "n", "copies")
+        judged = parts.join(same, "core").groupBy("row").agg(F.collect_list(part).alias("parts"))
+        opened = judged.select("row", F.filter("parts", lambda x: ~x["alike"]).alias("open"))
+        alike = F.filter("parts", lambda x: x["alike"] & (x["lowest"] < x["doc_id"]) if earlier else x["alike"])
+        more = F.transform(alike, lambda x: F.struct(x["lead"].alias("lead"), x["first"].alias("first"), x["n"].alias("n"), x["copies"].alias("copies")))
+        found = found.join(judged, "row", "left").select("row", F.when(F.col("parts").isNull(), F.col("settled")).otherwise(F.concat("settled", more)).alias("settled"))
+    single = pieces(opened, 1).select("row", "doc_id", "first", "copies", "core")
+    same = single.groupBy("core").agg(F.sum("copies").alias("all"), F.min("doc_id").alias("lowest"))
+    again = single.join(same, "core").where("lowest < doc_id" if earlier else "all > 1")
+    late = again.groupBy("row").agg(F.collect_set("first").alias("late"))
+    both = found.join(late, "row", "left").withColumn("late", F.coalesce("late", F.array().cast("array<long>")))
     return both.select(
         "row",
         F.concat("settled.first", "late").alias("starts"),

@@ -23,6 +23,8 @@ from candlewick.llm import repeats
 from candlewick.llm.texts import stored
 
 SEED_BYTES = 48
+#: Windows compared together before single ones are
+PIECE = 16
 _ENTRY = struct.Struct("<HHB")
 _HASHES = np.random.Generator(np.random.PCG64(400)).integers(0, 2**64, 256, np.uint64)
 
@@ -156,15 +158,15 @@ def without_repeats(docs: DataFrame, length: int = 400, text: str = "text") -> D
                 hashes, data = byte_hashes(text), text.encode("utf-8", "surrogatepass")
                 digests = repeats.Digests(hashes)
                 at, first, n = repeats.blocks(digests, len(hashes), length, seed)
-                found.append((np.full(len(at), row), first, n, digests.of(first, n + length - 1).view(np.int64)))
+                found.append((np.full(len(at), row), at - first, first, n, digests.of(first, n + length - 1).view(np.int64)))
                 seeds += [data[i : i + seed] for i in at.tolist()]
             columns = [pa.array(np.concatenate(x).astype(np.int64)) for x in zip(*found)]
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(seeds, pa.binary())], ["row", "first", "n", "digest", "seed"])
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(seeds, pa.binary())], ["row", "lead", "first", "n", "digest", "seed"])
 
-    found = stored(rows.select("row", "text").mapInArrow(anchors, "row long, first long, n long, digest long, seed binary"), "suffixes")
+    found = stored(rows.select("row", "text").mapInArrow(anchors, "row long, lead long, first long, n long, digest long, seed binary"), "suffixes")
     again = repeated_suffixes(found, ranges=int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    shared = found.join(again, "seed").select("row", F.lit(0).cast("long").alias("doc_id"), "first", "n", "digest")
-    spans = repeats.repeated_spans(rows, shared, length, byte_hashes, earlier=False)
+    shared = found.join(again, "seed").select("row", F.lit(0).cast("long").alias("doc_id"), "lead", "first", "n", "digest")
+    spans = repeats.repeated_spans(rows, shared, length, byte_hashes, earlier=False, piece=PIECE)
 
     @arrow_udf("struct<n_bytes:long,n_removed:long,n_spans:long,kept:binary>")
     def keep(texts: pa.Array, spans: pa.Array) -> pa.Array:
