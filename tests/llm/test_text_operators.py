@@ -2,6 +2,7 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -21,6 +22,16 @@ def test_bpe_equals_the_tokenizer_and_decodes(docs, texts, ids):
         assert row["ids"] == ids[row["doc_id"]] and row["text"] == texts[row["doc_id"]]
 
 
+@pytest.mark.parametrize("encoder", [bpe.encoder, token_files._encoder])
+def test_chunks_are_cut_where_the_tokenizer_cuts(encoder):
+    """Made-up mixtures of letters, white space and a special token."""
+    path, rng = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), np.random.default_rng(5)
+    parts = ["a", "B", " ", " ", "\n", "\t", "\xa0", "\x1f", "\u3000", "é", "日", "'s", "1", ",", " the", "<|endoftext|>"]
+    texts = [None, "", " ", *("".join(rng.choice(parts, n)) for n in rng.integers(1, 25, 3000))]
+    want = Tokenizer.from_file(path).encode_batch([text or "" for text in texts], add_special_tokens=False)
+    assert encoder(path).encode(pa.array(texts, pa.string())).to_pylist() == [found.ids for found in want]
+
+
 def test_ids_that_are_not_text_decode_as_the_tokenizer_does(spark):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     lists = [[200, 201, 130], [], None, [0, 40, 0]]
