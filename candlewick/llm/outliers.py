@@ -119,26 +119,29 @@ def judge(docs: DataFrame, text: str = "text", least: int = 100) -> DataFrame:
     """doc_id, the STATISTICS, ``base_failed``, ``distance`` and ``kept`` for each row of ``docs``.
 
     ``docs`` has doc_id, lang, source and a text column.  Texts of under 10 words, or with over a fifth of
-    their words in repeated runs, fail the base rules and take no part in the estimates.  Languages and
-    sources with fewer than ``least`` documents are judged with others like them in their language, and
-    small languages together.  If even those are fewer, there is nothing to judge by and they are kept.
+    their words in repeated runs, fail the base rules and take no part in the estimates.  A source with
+    fewer than ``least`` documents is judged by an estimate over its whole language, and if that has fewer,
+    too, by one over all documents, so every document that passes the base rules is judged.
     """
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     measured = docs.select("doc_id", F.coalesce("lang", F.lit("")).alias("lang"), F.coalesce("source", F.lit("")).alias("source"), statistics(text).alias("s"))
     measured = cut_lineage(measured.select("doc_id", "lang", "source", "s.*").select("*", failed.alias("base_failed"), *vector()))
 
     sizes = measured.where(~F.col("base_failed")).groupBy("lang", "source").agg(F.count("*").alias("n"))
-    alone = F.col("n") >= least
-    rest = sizes.where(~alone).groupBy("lang").agg(F.sum("n").alias("n_lang"))
-    peers = F.when(alone, F.struct("lang", "source")).when(F.col("n_lang") >= least, F.struct("lang", F.lit(None).cast("string").alias("source")))
-    named = sizes.join(rest, "lang", "left").select("lang", "source", F.coalesce(F.to_json(peers), F.lit("others")).alias("peers"))
+    langs = sizes.groupBy("lang").agg(F.sum("n").alias("n_lang"), F.min("n").alias("n_least"))
+    alone, enough, group = F.col("n") >= least, F.col("n_lang") >= least, lambda *names: F.to_json(F.struct(*names))
+    source, lang, everything = group("lang", "source"), group("lang"), F.lit("all")
+    # A document takes part in each estimate that it or another document is judged by.
+    parts = F.array(F.when(alone, source), F.when(enough & (F.col("n_least") < least), lang), F.when(F.col("n_lang_least") < least, everything))
+    known = sizes.join(langs, "lang").crossJoin(F.broadcast(langs.agg(F.min("n_lang").alias("n_lang_least"))))
+    named = known.select("lang", "source", F.when(alone, source).when(enough, lang).otherwise(everything).alias("peers"), F.array_compact(parts).alias("parts"))
     rows = measured.join(named, ["lang", "source"], "left")
 
-    good = rows.where(~F.col("base_failed")).select("peers", *VECTOR)
+    good = rows.where(~F.col("base_failed")).select(F.explode("parts").alias("peers"), *VECTOR)
     model = estimate(good)
     size = len(VECTOR)
     scaled = good.join(model, "peers").select("peers", _distance(size).alias("distance")).groupBy("peers")
-    scale = scaled.agg(F.greatest(F.percentile_approx("distance", 0.5, 1000) / chi_square(0.5, size), F.lit(1.0)).alias("scale"), F.count("*").alias("n_peers"))
+    scale = scaled.agg(F.greatest(F.percentile_approx("distance", 0.5, 1000) / chi_square(0.5, size), F.lit(1.0)).alias("scale"))
     judged = rows.join(model.join(scale, "peers"), "peers", "left").withColumn("distance", _distance(size) / F.col("scale"))
-    fits = F.coalesce((F.col("distance") <= chi_square(KEEP, size)) | (F.col("n_peers") < least), F.lit(True))
-    return judged.select("doc_id", *STATISTICS, "base_failed", "distance", (~F.col("base_failed") & fits).alias("kept"))
+    kept = ~F.col("base_failed") & (F.col("distance") <= chi_square(KEEP, size))
+    return judged.select("doc_id", *STATISTICS, "base_failed", "distance", kept.alias("kept"))

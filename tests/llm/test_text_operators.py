@@ -118,3 +118,14 @@ def test_outliers_go_and_uniform_documents_stay(spark):
     odd = [(2000, None, None, None), (2001, "too short", "en", "s")]
     found = {row["doc_id"]: row["kept"] for row in outliers.judge(spark.createDataFrame(good + junk + odd, "doc_id long, text string, lang string, source string")).collect()}
     assert {i for i, kept in found.items() if not kept} == {1000, 1001, 1002, 2000, 2001} and len(found) == 155
+
+
+@pytest.mark.parametrize("n_large", [150, 0])
+def test_small_sources_and_languages_are_judged(spark, n_large):
+    """Made-up prose, and symbols in a small source, in a small language and in one without a source."""
+    prose = lambda i: " ".join(f"{'abcdefgh'[: 3 + (i + k) % 5]}{k}" for k in range(40))
+    junk = " ".join(f"XQ{k}$$$%%%&&&" for k in range(40))
+    good = [(i, prose(i), "en", "large") for i in range(n_large)] + [(200 + i, prose(i), "en", "small") for i in range(30)] + [(300 + i, prose(i), "es", "small") for i in range(30)]
+    bad = [(1000, junk, "en", "small"), (1001, junk, "es", "small"), (1002, junk, None, None)]
+    found = outliers.judge(spark.createDataFrame(good + bad, "doc_id long, text string, lang string, source string")).collect()
+    assert {row["doc_id"] for row in found if not row["kept"]} == {1000, 1001, 1002} and len(found) == len(good + bad)
