@@ -7,13 +7,18 @@ next, so a stage works on all its predecessor kept and a lost executor never rep
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from candlewick.llm import bpe, decontaminate, jobs, secrets, simhash, toxicity
 from candlewick.llm.texts import read, whole
 from candlewick.session import output_folder
 
 
+def text_hash() -> Column:
+    """With the doc_id, this identifies a document, also where others with another text share its id."""
+    return F.xxhash64(whole("text"))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with a toxicity score under one half, by a model learned from the labels."""
     model = jobs.toxicity_model(spark, docs, sf_dir)
@@ -23,22 +28,27 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each near-duplicate group, once if its row is repeated.
 
-    Documents without an id stay, unless their group has one with an id.
+    Where several texts of a group share that id, one of them is kept.  Documents without an id stay,
+    unless their group has one with an id.
     """
-    groups = simhash.groups(docs, shingle=3, radius=2)
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy(F.col("doc_id").alias("kept_id")).agg(F.count("*").alias("kept_rows"))
-    same = F.col("doc_id").eqNullSafe(F.col("kept_id"))
+    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", text_hash().alias("text_hash"))
+    groups = simhash.groups(docs.select(place.alias("doc_id"), "text"), shingle=3, radius=2)
+    first = groups.where((F.col("doc_id") == F.col("component_id")) | F.col("component_id.no_id"))
+    kept = first.groupBy(F.col("doc_id.doc_id").alias("kept_id"), F.col("doc_id.text_hash").alias("kept_hash")).agg(F.count("*").alias("kept_rows"))
+    same = F.col("doc_id").eqNullSafe(F.col("kept_id")) & (text_hash() == F.col("kept_hash"))
     repeated = kept.where("kept_rows > 1 and kept_id is not null")
     if repeated.isEmpty():
         return docs.join(kept, same, "left_semi")
-    return docs.join(kept.where("kept_rows = 1 or kept_id is null"), same, "left_semi").union(docs.join(repeated, same, "left_semi").dropDuplicates(["doc_id"]))
+    once = docs.join(repeated, same, "left_semi").withColumn("kept_hash", text_hash()).dropDuplicates(["doc_id", "kept_hash"]).drop("kept_hash")
+    return docs.join(kept.where("kept_rows = 1 or kept_id is null"), same, "left_semi").union(once)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents of which less than a twentieth stands in the benchmark."""
-    found = decontaminate.contamination(docs, read(spark, sf_dir, "benchmark"))
-    bad = found.where(decontaminate.contaminated()).select(F.col("doc_id").alias("bad_id")).distinct()
-    return docs.join(bad, F.col("doc_id").eqNullSafe(F.col("bad_id")), "left_anti")
+    named = docs.select(F.struct("doc_id", text_hash().alias("text_hash")).alias("doc_id"), "text")
+    found = decontaminate.contamination(named, read(spark, sf_dir, "benchmark"))
+    bad = found.where(decontaminate.contaminated()).select(F.col("doc_id.doc_id").alias("bad_id"), F.col("doc_id.text_hash").alias("bad_hash")).distinct()
+    return docs.join(bad, F.col("doc_id").eqNullSafe(F.col("bad_id")) & (text_hash() == F.col("bad_hash")), "left_anti")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
