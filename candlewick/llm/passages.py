@@ -1,8 +1,9 @@
-"""Removing passages that an earlier document already has, by seed and extend.
+"""Removing passages that an earlier document already has.
 
-Documents are joined on winnowed anchors: in every window of words the run of a few words with the lowest
-hash.  From shared anchors matches are extended to both sides, as far as whole windows agree, and the
-longest repeats that result are removed if they reach the least length.
+Documents are matched on winnowed anchors: in every window of words the run of a few words with the lowest
+hash.  Matches aren't extended from the anchors word by word.  Digests of the windows around shared anchors,
+first of whole blocks and then of single windows, show which ones an earlier document has.  They are found
+by grouping, so a passage with many copies never needs its documents compared in pairs.
 """
 
 from __future__ import annotations
