@@ -115,6 +115,15 @@ def test_pooled_trees_beat_majority_on_held_out_rows_and_repeat(spark):
     assert hits > max(share, 1 - share)
 
 
+def test_pooled_trees_split_between_any_two_of_200_values(spark):
+    """Made-up features: one counts the symbols, the others are constant."""
+    number = F.substring("symbol", 2, 3).cast("double")
+    feats = _planted(spark, 2, tuple(f"S{i:03d}" for i in range(200))).withColumns(
+        {name: number if name == FEATURES[0] else F.lit(0.0) for name in FEATURES} | {"target_up": (number >= 102).cast("int")})
+    got = pooled_boosted_forecast(feats, preset=TreePreset("test_one_split", 2, 1, 0.1, 1.0, 1, False)).collect()
+    assert {r.symbol for r in got if r.prediction == "up"} == {f"S{i:03d}" for i in range(102, 200)}
+
+
 def test_boosted_walk_forward_matches_a_direct_loop(spark):
     feats = _planted(spark, 300, ("A",))
     got = [(r.fold, r.test_rows, r.correct)
