@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from candlewick.llm import bpe, chat, decontaminate, outliers, passages, secrets, simhash, suffixes, token_files, toxicity
+from candlewick.llm import bpe, chat, decontaminate, outliers, passages, periodic, secrets, simhash, suffixes, token_files, toxicity
 from candlewick.llm.texts import read, whole
 from candlewick.session import output_folder
 
@@ -118,3 +118,21 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document without runs of 13 words that an earlier document has."""
     found = passages.without_repeats(read(spark, tables_dir, "documents"))
     return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def periodic_digests(docs: DataFrame) -> DataFrame:
+    """Every document's periodic runs: how many, the one with most periods, and digests of all and of the rest."""
+    found = docs.select("doc_id", periodic.periodic_runs("text").alias("found")).select("doc_id", "found.*")
+    periods = F.transform("runs", lambda r: F.struct((r["length"] / r["period"]).alias("periods"), (-r["start"]).alias("before"), (-r["period"]).alias("shorter"), r["length"].alias("length")))
+    best = found.withColumn("best", F.array_max(periods))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return best.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        (-F.col("best.before")).alias("start"),
+        F.col("best.length").alias("length"),
+        (-F.col("best.shorter")).alias("period"),
+        F.floor(F.col("best.length") * 1000 / -F.col("best.shorter")).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
