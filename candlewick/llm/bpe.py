@@ -21,7 +21,7 @@ from pyspark.sql import Column
 from pyspark.sql.functions import arrow_udf
 from tokenizers import pre_tokenizers
 
-from candlewick.llm.texts import ChunkCache, tokenizer_path
+from candlewick.llm.texts import SHORT_CHUNK, ChunkCache, tokenizer_path
 
 
 def byte_letters() -> dict[str, int]:
@@ -126,10 +126,12 @@ class TrieEncoder:
 
     def _encode_chunks(self, chunks: list[str]) -> list[bytes]:
         cut = [self._words(chunk) for chunk in chunks]
-        if len(self._known) > 400_000:
+        if len(self._known) > 100_000:
             self._known = dict(self._special_ids)
-        self._known |= self.encode_words({word for words in cut for word in words if word not in self._known})
-        return [b"".join(map(self._known.__getitem__, words)) for words in cut]
+        found = self.encode_words({word for words in cut for word in words if word not in self._known})
+        found |= {word: self._known[word] for words in cut for word in words if word in self._known}
+        self._known |= {word: ids for word, ids in found.items() if len(word) <= SHORT_CHUNK}
+        return [b"".join(map(found.__getitem__, words)) for words in cut]
 
     def _words(self, text: str) -> list[str]:
         """The tokenizer's words in byte letters; a special token in the text is a word of its own."""

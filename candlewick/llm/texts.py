@@ -16,6 +16,9 @@ from candlewick.session import output_folder, ship_package
 #: Rows in one Arrow batch.  Texts can be long, and a worker holds a whole batch.
 BATCH_ROWS = 1000
 
+#: Letters in the longest chunk whose token ids are remembered.
+SHORT_CHUNK = 64
+
 #: A space inside a longer run of white space; cutting there would change how the run is tokenized.
 _SPACE = r"[\x09-\x0D\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 _INNER_SPACE = f"{_SPACE} {_SPACE}|  "
@@ -68,10 +71,10 @@ class ChunkCache:
     space and the encodings of its chunks, one after another, are the encoding of the text.  Texts
     where that cut isn't safe (runs of white space, special tokens) are encoded whole.  ``encode_many``
     gets a list of distinct chunks and returns the ids of each as little-endian 32-bit integers.
-    Chunks seen lately are remembered, about ``limit`` of them, which bounds memory and changes no result.
+    About ``limit`` short chunks seen lately are remembered, which bounds memory and changes no result.
     """
 
-    def __init__(self, encode_many: Callable[[list[str]], Iterable[bytes]], special: list[str], limit: int = 400_000):
+    def __init__(self, encode_many: Callable[[list[str]], Iterable[bytes]], special: list[str], limit: int = 200_000):
         self._encode_many, self._limit = encode_many, limit
         self._inseparable = "|".join([_INNER_SPACE, *map(re.escape, special)])
         self._recent: dict[str, bytes] = {}
@@ -88,16 +91,21 @@ class ChunkCache:
                     recent[chunk] = older[chunk]
                 else:
                     missing.append(chunk)
-        recent.update(zip(missing, self._encode_many(missing), strict=True))
-        return [recent[chunk] for chunk in chunks]
+        long = {}
+        for chunk, ids in zip(missing, self._encode_many(missing), strict=True):
+            (recent if len(chunk) <= SHORT_CHUNK else long)[chunk] = ids
+        return [recent[chunk] if chunk in recent else long[chunk] for chunk in chunks]
 
     def _encode_cut(self, texts: pa.Array) -> pa.ListArray:
         cut = pc.split_pattern(texts, " ")
-        ends, pieces = cut.offsets.to_numpy(), cut.values.dictionary_encode()
-        first = cut.values.take(cut.offsets[:-1]).dictionary_encode()  # has no space before it
-        ids = id_lists(self._ids_of([" " + piece for piece in pieces.dictionary.to_pylist()] + first.dictionary.to_pylist()))
-        at = pieces.indices.to_numpy().copy()
-        at[ends[:-1]] = first.indices.to_numpy() + len(pieces.dictionary)
+        ends = cut.offsets.to_numpy()
+        begins = np.zeros(len(cut.values), bool)  # the first chunk of a text has no space before it
+        begins[ends[:-1]] = True
+        first, rest = (cut.values.filter(pa.array(part)).dictionary_encode() for part in (begins, ~begins))
+        ids = id_lists(self._ids_of([" " + piece for piece in rest.dictionary.to_pylist()] + first.dictionary.to_pylist()))
+        at = np.empty(len(begins), np.int64)
+        at[~begins] = rest.indices.to_numpy()
+        at[begins] = first.indices.to_numpy() + len(rest.dictionary)
         bounds = np.r_[0, np.cumsum(np.diff(ids.offsets.to_numpy())[at])][ends]
         return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), ids.take(pa.array(at)).flatten())
 

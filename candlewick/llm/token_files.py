@@ -58,23 +58,48 @@ def unpack_block(payload: bytes, start: int = 0) -> np.ndarray:
     return ids + np.uint32(low)
 
 
+def _joined(chunks: list[str], letters: int = 100_000) -> Iterator[list[str]]:
+    """``chunks`` in groups of about ``letters`` letters."""
+    group, size = [], 0
+    for chunk in chunks:
+        group.append(chunk)
+        size += len(chunk)
+        if size >= letters:
+            yield group
+            group, size = [], 0
+    if group:
+        yield group
+
+
 @cache
-def _encoder(path: str) -> ChunkCache:
+def encoder(path: str) -> ChunkCache:
     """The tokenizers library behind a cache, one for each worker process."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task on each core already
     tokenizer = Tokenizer.from_file(path)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-
-    def encode_many(chunks: list[str], at_once: int = 1000) -> Iterator[bytes]:
-        for i in range(0, len(chunks), at_once):
-            for found in tokenizer.encode_batch_fast(chunks[i : i + at_once], add_special_tokens=False):
-                yield np.array(found.ids, "<u4").tobytes()
+    vocabulary = tokenizer.get_vocab(with_added_tokens=True)
+    begins = np.zeros(max(vocabulary.values()) + 1, bool)  # byte-level tokens write a space as \u0120
+    begins[[number for token, number in vocabulary.items() if token.startswith("\u0120")]] = True
+
+    def encode(texts: list[str]) -> list[np.ndarray]:
+        return [np.array(found.ids, "<u4") for found in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def encode_many(chunks: list[str]) -> Iterator[bytes]:
+        """Chunks of a space and a word are encoded as one text, in which such a token begins each of them."""
+        for group in _joined(chunks):
+            words = [chunk for chunk in group if chunk[:1] == " " and chunk[1:].split() == [chunk[1:]]]
+            ids = encode(["".join(words)])[0]
+            starts, data = 4 * np.r_[np.flatnonzero(begins[ids]), len(ids)], ids.tobytes()
+            found = dict(zip(words, (data[a:b] for a, b in zip(starts.tolist(), starts[1:].tolist())), strict=True))
+            others = [chunk for chunk in group if chunk not in found]
+            found |= zip(others, (ids.tobytes() for ids in encode(others)))
+            yield from map(found.__getitem__, group)
 
     return ChunkCache(encode_many, [token.content for token in tokenizer.get_added_tokens_decoder().values()])
 
 
-def _with_end(lists: pa.ListArray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+def with_end(lists: pa.ListArray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
     """All ids with ``end_id`` after each list, and how many each list then has."""
     ends = lists.offsets.to_numpy()
     return np.insert(lists.values.to_numpy().view("<u4"), ends[1:], end_id), np.diff(ends) + 1
@@ -90,9 +115,9 @@ def write(docs: DataFrame, folder: str, shards: int, tokenizer_file: str | None
     """
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, shard, start = _encoder(tokenizer_path(tokenizer_file)), TaskContext.get().partitionId(), 0
+        ids_of, shard, start = encoder(tokenizer_path(tokenizer_file)), TaskContext.get().partitionId(), 0
         for number, batch in enumerate(batches):
-            ids, sizes = _with_end(encoder.encode(batch["text"]), end_id)
+            ids, sizes = with_end(ids_of.encode(batch["text"]), end_id)
             blocks = [pack_block(ids[i : i + BLOCK]) for i in range(0, len(ids), BLOCK)]
             starts = np.cumsum([0, *map(len, blocks)])[:-1]
             row = [shard, number, start, len(ids), batch["doc_id"].to_pylist(), sizes, starts, b"".join(blocks)]

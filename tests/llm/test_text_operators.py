@@ -22,7 +22,7 @@ def test_bpe_equals_the_tokenizer_and_decodes(docs, texts, ids):
         assert row["ids"] == ids[row["doc_id"]] and row["text"] == texts[row["doc_id"]]
 
 
-@pytest.mark.parametrize("encoder", [bpe.encoder, token_files._encoder])
+@pytest.mark.parametrize("encoder", [bpe.encoder, token_files.encoder])
 def test_chunks_are_cut_where_the_tokenizer_cuts(encoder):
     """Made-up mixtures of letters, white space and a special token."""
     path, rng = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), np.random.default_rng(5)
