@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from candlewick.llm import bpe, chat, decontaminate, outliers, packing, passages, periodic, secrets, simhash, suffixes, token_files, toxicity
+from candlewick.llm import bpe, chat, decontaminate, outliers, packing, passages, periodic, search, secrets, simhash, suffixes, token_files, toxicity
 from candlewick.llm.texts import read, whole
 from candlewick.session import output_folder
 
@@ -142,3 +142,9 @@ def packed_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each piece of every document stands in the packed training sequences, with a checksum of its ids."""
     packed = packing.pack(read(spark, tables_dir, "documents"))
     return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+
+
+def benchmark_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by their words."""
+    index = search.index(read(spark, tables_dir, "documents"))
+    return search.search(index, read(spark, tables_dir, "benchmark"), "item_id")

@@ -31,14 +31,14 @@ def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, **options) -> DataFrame:
     """Write ``df`` as compressed Parquet to the shared checkpoint folder and return what was written.
 
     This cuts lineage like ``checkpoint`` and takes a fraction of its space for tables that grow with
     the corpus.
     """
     folder = output_folder(df.sparkSession, name)
-    df.write.option("compression", "zstd").parquet(folder)
+    df.write.options(compression="zstd", **options).parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
