@@ -8,6 +8,8 @@ without a non-null price produce no candle and gaps are never filled.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -79,8 +81,8 @@ def resample(ticks: DataFrame, width_minutes=60, keys=("symbol",), origin_ms=Non
     return complete_candles(buckets, carried, width)
 
 
-def candles_from_points(points: DataFrame, width_minutes: int = 60) -> DataFrame:
-    """Candles straight from landed price points, with one shuffle.
+def point_buckets(points: DataFrame, width_minutes: int) -> DataFrame:
+    """OHLCV buckets straight from landed price points, with one shuffle.
 
     Points are hash-partitioned on (symbol, bucket).  Every copy and
     correction of a (symbol, millisecond) falls in the same bucket, so the
@@ -95,8 +97,27 @@ def candles_from_points(points: DataFrame, width_minutes: int = 60) -> DataFrame
     ticks = (staged.groupBy("symbol", "_start", "point_ms")
              .agg(F.min_by("price", "point_id").alias("price"),
                   F.min_by("volume", "point_id").alias("volume")))
-    buckets = ticks.groupBy("symbol", "_start").agg(*ohlcv_aggregates("point_ms"))
-    return complete_candles(buckets, ["symbol"], width_minutes)
+    return ticks.groupBy("symbol", "_start").agg(*ohlcv_aggregates("point_ms"))
+
+
+def candles_from_points(points: DataFrame, width_minutes: int = 60) -> DataFrame:
+    """Candles of one width from landed price points."""
+    return complete_candles(point_buckets(points, width_minutes), ["symbol"], width_minutes)
+
+
+def candles_of_widths(points: DataFrame, widths) -> DataFrame:
+    """Candles of several widths, told apart by ``candle_minutes``, from one pass over landed price points.
+
+    Points are de-duplicated and bucketed once, by the greatest width that divides all others; the
+    candles are made from these buckets.
+    """
+    buckets = point_buckets(points, math.gcd(*widths)).withColumn("candle_minutes", F.explode(F.array(*map(F.lit, widths))))
+    wide = buckets.withColumns({"_at": F.col("_start"), "_start": bucket_start_ms(F.col("_start"), "candle_minutes")})
+    priced = F.when(F.col("open").isNotNull(), F.col("_at"))
+    merged = wide.groupBy("symbol", "candle_minutes", "_start").agg(
+        F.min_by("open", priced).alias("open"), F.max("high").alias("high"), F.min("low").alias("low"),
+        F.max_by("close", priced).alias("close"), F.sum("volume").alias("volume"))
+    return complete_candles(merged, ["symbol", "candle_minutes"], "candle_minutes")
 
 
 def series_window(keys=("symbol",), order: str = "open_time") -> Window:

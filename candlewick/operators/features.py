@@ -21,14 +21,23 @@ def add_indicators(candles: DataFrame, keys=("symbol",), order: str = "open_time
     """Candles plus every feature and the label, before incomplete rows are dropped.
 
     Intermediate columns kept for the named queries: ``_pos``, ``ema_12``,
-    ``ema_26``, ``macd_line``, ``macd_signal``.
+    ``ema_26``, ``macd_line``, ``macd_signal``.  If ``candles`` have columns
+    ``was_ema_12``, ``was_ema_26`` and ``was_macd_signal``, the averages continue
+    from these values of each series' first row, as if all earlier candles were there.
     """
     keys = list(keys)
     df = candles.withColumn("_pos", F.row_number().over(Window.partitionBy(*keys).orderBy(order)) - 1)
     block = max(ind.ema_block_size(s) for s in (12, 26, 9))
-    df = ind.with_ema(df, {"ema_12": ("close", 12), "ema_26": ("close", 26)}, keys, order, block=block)
+
+    def averages(df: DataFrame, source: str, spans: dict[str, int]) -> DataFrame:
+        if "was_ema_12" not in candles.columns:
+            return ind.with_ema(df, {name: (source, span) for name, span in spans.items()}, keys, order, block=block)
+        first = {f"_{name}": F.when(F.col("_pos") == 0, F.coalesce(f"was_{name}", source)).otherwise(F.col(source)) for name in spans}
+        return ind.with_ema(df.withColumns(first), {name: (f"_{name}", span) for name, span in spans.items()}, keys, order, block=block)
+
+    df = averages(df, "close", {"ema_12": 12, "ema_26": 26})
     df = df.withColumn("macd_line", F.col("ema_12") - F.col("ema_26"))
-    df = ind.with_ema(df, {"macd_signal": ("macd_line", 9)}, keys, order, block=block)
+    df = averages(df, "macd_line", {"macd_signal": 9})
     # Series order expressed through the EMA block number, so that every
     # window below reuses the block windows' sort.
     blk = f"_pos_blk{block}"

@@ -75,15 +75,18 @@ def latest_runs(payloads: DataFrame) -> DataFrame:
     return runs.groupBy("symbol").agg(F.max(F.struct("started", "run_id"))["run_id"].alias("run_id"))
 
 
+def rung_payloads(payloads: DataFrame, instruments: DataFrame, keys=("symbol",)) -> DataFrame:
+    """The first payload of each series for each rung, with the rung and its candle width."""
+    tagged = payloads.join(ladder_table(payloads.sparkSession), payloads["requested_days"] == F.col("days"))
+    tagged = with_symbol_width(tagged, instruments).withColumn("candle_minutes", rung_minutes())
+    first = tagged.groupBy(*keys, "rung").agg(F.min("payload_id").alias("payload_id"))
+    return tagged.join(first, [*keys, "rung", "payload_id"], "left_semi")
+
+
 def run_rung_payloads(payloads: DataFrame, instruments: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Latest runs, and their successful payloads tagged with rung and candle width."""
-    spark = payloads.sparkSession
     runs = latest_runs(payloads)
-    ok = T.successful_payloads(payloads).join(runs, ["symbol", "run_id"])
-    tagged = ok.join(ladder_table(spark), ok["requested_days"] == F.col("days"))
-    tagged = with_symbol_width(tagged, instruments).withColumn("candle_minutes", rung_minutes())
-    first = tagged.groupBy("symbol", "rung").agg(F.min("payload_id").alias("payload_id"))
-    return runs, tagged.join(first, ["symbol", "rung", "payload_id"], "left_semi")
+    return runs, rung_payloads(T.successful_payloads(payloads).join(runs, ["symbol", "run_id"]), instruments)
 
 
 def payload_candles(rung_payloads: DataFrame) -> DataFrame:

@@ -124,11 +124,22 @@ def payload_ticks(payloads: DataFrame, extra=()) -> DataFrame:
     The first pair in array order wins for each time; a price without a volume
     keeps a NULL volume and a volume without a price is lost.
     """
-    arrays = payload_tick_arrays(successful_payloads(payloads))
-    exploded = arrays.select("payload_id", "symbol", "requested_days", *extra, "_volume_map",
-                             F.explode("_prices").alias("_t"))
+    return ticks_of(successful_payloads(payloads), ["payload_id", "symbol", "requested_days", *extra])
+
+
+def ticks_of(payloads: DataFrame, columns) -> DataFrame:
+    """The ticks of each row's pairs, with some of its ``columns``."""
+    exploded = payload_tick_arrays(payloads).select(*columns, "_volume_map", F.explode("_prices").alias("_t"))
     return exploded.select(
-        "payload_id", "symbol", "requested_days", *extra,
+        *columns,
         F.timestamp_millis(F.col("_t")["ms"]).alias("timestamp"),
         F.col("_t")["value"].alias("price"),
         F.try_element_at("_volume_map", F.col("_t")["ms"]).alias("volume"))
+
+
+def response_ticks(responses: DataFrame) -> DataFrame:
+    """One priced tick per (symbol, time) of parsed responses, from the one fetched last that has it."""
+    ticks = ticks_of(responses, ["symbol", "fetched_at", "response_id"]).where(F.col("price").isNotNull())
+    last = F.max(F.struct("fetched_at", "response_id", "price", "volume")).alias("_last")
+    return (ticks.groupBy("symbol", "timestamp").agg(last)
+            .select("symbol", "timestamp", "_last.price", "_last.volume", "_last.fetched_at", "_last.response_id"))

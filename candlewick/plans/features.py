@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from candlewick.operators import features as FT
+from candlewick.operators.candles import candles_from_points, latest_n
 from candlewick.plans.series import hourly_candles
-from candlewick.schemas import FEATURES
-from candlewick.session import cut_lineage, materialize, output_folder
+from candlewick.schemas import CANDLE_COLUMNS, FEATURES
+from candlewick.session import cut_lineage, materialize
+from candlewick.sources import tables
+from candlewick.sources.versioned import latest_version, replace_parts, rows_of
 
 KEY = ["symbol", "open_time"]
 
@@ -125,36 +126,59 @@ def return_quantiles(spark: SparkSession, tables_dir: str, quantiles=RETURN_QUAN
     return zipped.select("symbol", F.col("_z")["q"].alias("q"), "n", F.col("_z")["value"].alias("value"))
 
 
-def extend_feature_table(spark: SparkSession, candles: DataFrame, stored_path: str, cutoff) -> DataFrame:
-    """Extend the feature table stored at ``stored_path`` (partitioned by ``open_date``) past ``cutoff``.
+#: Candles of each series that an extension starts from; no window looks back further.
+CARRIED_CANDLES = 50
+AVERAGES = ("ema_12", "ema_26", "macd_signal")
+
+
+def stored_features(spark: SparkSession, root: str, keys=("symbol",)) -> DataFrame:
+    """The feature table kept at ``root`` by ``extend_feature_table``."""
+    version = latest_version(spark, root)
+    return rows_of(spark, root, version, [part for part in version.parts if part != "state"]).select(*FT.feature_columns(keys))
+
+
+def extend_feature_table(spark: SparkSession, candles: DataFrame, root: str, keys=("symbol",), until=None) -> DataFrame:
+    """Extend the feature table at ``root`` with the candles that came since; returns the new and changed rows.
 
-    The stored table holds the rows computed from candles up to ``cutoff``.
-    The increment is computed over every candle, so averages see the whole
-    history, and holds the rows after ``cutoff`` plus each symbol's row of
-    its last candle at or before ``cutoff``, whose label is now known.  Only
-    those rows' day partitions are rewritten (dynamic partition overwrite
-    from a staged copy beside the table); newer rows are appended.  Returns
-    the increment.
+    Beside the features the table keeps each series' last candles with their exponential averages.  An
+    extension starts from these and reads no older candle or row.  It adds the new rows and replaces, per
+    series, the row of the candle that was the latest, whose label becomes known.  Values equal those
+    computed over all candles, up to rounding.  ``until`` says up to when ``candles`` are complete (by
+    default, their latest time); the next extension takes later ones only, so a repeated one changes nothing.
     """
-    limit = F.broadcast(spark.range(1).select(F.lit(cutoff).cast("timestamp").alias("_cut")))
-    day = F.to_date("open_time")
-    cols = FT.feature_columns()
-    before = candles.crossJoin(limit).where(F.col("open_time") <= F.col("_cut")).drop("_cut")
-    last_before = before.groupBy("symbol").agg(F.max("open_time").alias("_last"))
-    full = FT.feature_table(candles).select(*cols).crossJoin(limit)
-    full = full.join(last_before, "symbol", "left")
-    increment = cut_lineage(full.where((F.col("open_time") > F.col("_cut")) | (F.col("open_time") == F.col("_last")))
-                            .select(*cols))
-    boundary = increment.join(last_before, "symbol").where(F.col("open_time") == F.col("_last")).select(*cols)
-    stored = spark.read.parquet(stored_path)
-    days = boundary.select(day.alias("open_date")).distinct()
-    staged = (stored.join(F.broadcast(days), "open_date", "left_semi")
-              .join(boundary.select("symbol", "open_time"), ["symbol", "open_time"], "left_anti")
-              .unionByName(boundary.withColumn("open_date", day)))
-    staging = f"{stored_path.rstrip('/')}_staging-{uuid.uuid4().hex[:12]}"
-    staged.write.mode("overwrite").parquet(staging)
-    (spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("open_date").parquet(stored_path))
-    newer = increment.crossJoin(limit).where(F.col("open_time") > F.col("_cut")).select(*cols)
-    newer.withColumn("open_date", day).write.mode("append").partitionBy("open_date").parquet(stored_path)
-    return increment
+    keys, columns = list(keys), FT.feature_columns(keys)
+    before = latest_version(spark, root)
+    if before:
+        candles = candles.where(F.col("open_time") > F.timestamp_micros(F.lit(int(before.notes["until"]))))
+    candles = cut_lineage(candles.select(*keys, *CANDLE_COLUMNS))
+    latest = candles.agg(F.unix_micros(F.max("open_time")).alias("latest")).first()["latest"]
+    if latest is None:
+        return spark.createDataFrame([], before.schema if before else FT.feature_table(candles, keys).schema).select(*columns)
+    if until is not None:
+        latest = spark.range(1).select(F.unix_micros(F.lit(until).cast("timestamp"))).first()[0]
+    known = rows_of(spark, root, before, ["state"]) if before else None
+    if known is None:
+        joined = candles.withColumn("_new", F.lit(True))
+    else:
+        # The latest known candle counts as new: its row changes with its label.
+        newest = F.col("open_time") == F.max("open_time").over(Window.partitionBy(*keys))
+        carried = known.select(*keys, *CANDLE_COLUMNS, *[F.col(name).alias(f"was_{name}") for name in AVERAGES], newest.alias("_new"))
+        joined = carried.unionByName(candles.withColumn("_new", F.lit(True)), allowMissingColumns=True)
+    rows = cut_lineage(FT.add_indicators(joined, keys).select(*columns, *AVERAGES, "_new"))
+    new = FT.complete_rows(rows.where("_new")).drop("_new")
+    state = latest_n(rows, CARRIED_CANDLES, keys).drop("_new")
+    part = F.when(F.col("label_known"), f"until-{latest}").otherwise("latest")
+    replace_parts(spark, root, new.withColumn("_part", part).unionByName(state.withColumn("_part", F.lit("state"))),
+                  {"until": str(latest)}, emptied=["latest"])
+    return new.select(*columns)
+
+
+def feature_history_job(spark: SparkSession, tables_dir: str, output_dir: str, until=None) -> DataFrame:
+    """Extend the hourly feature table under ``output_dir`` by the price points landed for later hours."""
+    points, root = tables.price_points(spark, tables_dir), f"{output_dir.rstrip('/')}/features"
+    if before := latest_version(spark, root):
+        points = points.where(F.col("point_ms") > int(before.notes["until"]) // 1000)
+    candles = candles_from_points(points)
+    if until is not None:
+        candles = candles.where(F.col("open_time") <= F.lit(until).cast("timestamp"))
+    return extend_feature_table(spark, candles, root, until=until)

@@ -11,6 +11,8 @@ from candlewick.operators import ticks as T
 from candlewick.schemas import CANDLE_COLUMNS
 from candlewick.session import cut_lineage, output_folder
 from candlewick.sources import tables
+from candlewick.sources.responses import parse_responses, read_response_files
+from candlewick.sources.versioned import upsert
 
 LADDER_COLUMNS = ["symbol", *CANDLE_COLUMNS, "rung", "candle_minutes"]
 MIN_CANDLES = 50
@@ -95,3 +97,23 @@ def adaptive_candles_ticks(spark: SparkSession, tables_dir: str, min_required: i
     """The ladder over stored tick history, looking back from each symbol's latest tick."""
     chosen = L.adaptive_tick_candles(tables.price_points(spark, tables_dir), tables.instruments(spark, tables_dir), min_required)
     return chosen.select(*LADDER_COLUMNS)
+
+
+def chart_history_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
+                      responses_dir: str | None = None) -> DataFrame:
+    """Merge landed chart responses into one lasting tick history per symbol, and return that history.
+
+    Responses come from the landed table and, if ``responses_dir`` is given, from a folder of JSON files.
+    Where they overlap, the price fetched last stands.  The history is stored by month under
+    ``<output>/ticks``; months in which nothing changes aren't written again.  Successful responses whose
+    body can't be read go to ``<output>/quarantine``.
+    """
+    out = output_folder(spark, "chart_history", output_dir)
+    columns = ["response_id", "symbol", "fetched_at", "http_status", "body"]
+    landed = tables.chart_responses(spark, tables_dir).select(*columns)
+    if responses_dir:
+        landed = landed.unionByName(read_response_files(spark, responses_dir))
+    readable, unreadable = parse_responses(landed)
+    upsert(spark, f"{out}/quarantine", unreadable, ["response_id"], ["fetched_at"])
+    return upsert(spark, f"{out}/ticks", T.response_ticks(readable), ["symbol", "timestamp"],
+                  ["fetched_at", "response_id"], F.date_format("timestamp", "yyyy-MM"))

@@ -52,6 +52,20 @@ CHART_PAYLOADS = T.StructType([
     T.StructField("total_volumes", PAIRS),
 ])
 
+CHART_RESPONSES = T.StructType([
+    T.StructField("response_id", T.LongType()),
+    T.StructField("run_id", T.LongType()),
+    T.StructField("symbol", T.StringType()),
+    T.StructField("requested_days", T.IntegerType()),
+    T.StructField("vs_currency", T.StringType()),
+    T.StructField("fetched_at", T.TimestampType()),
+    T.StructField("http_status", T.IntegerType()),
+    T.StructField("body", T.StringType()),
+])
+
+# What a readable response body holds.
+CHART_BODY = T.StructType([T.StructField("prices", PAIRS), T.StructField("total_volumes", PAIRS)])
+
 EXCHANGE_CANDLES = T.StructType([
     T.StructField("symbol", T.StringType()),
     T.StructField("interval", T.StringType()),
@@ -99,6 +113,7 @@ TABLES = {
     "instruments": INSTRUMENTS,
     "price_points": PRICE_POINTS,
     "chart_payloads": CHART_PAYLOADS,
+    "chart_responses": CHART_RESPONSES,
     "exchange_candles": EXCHANGE_CANDLES,
     "prediction_records": PREDICTION_RECORDS,
 }

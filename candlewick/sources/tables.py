@@ -34,6 +34,10 @@ def chart_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "chart_payloads")
 
 
+def chart_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "chart_responses")
+
+
 def instruments(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "instruments")
 

@@ -1,9 +1,9 @@
 """Latest price and 24-hour change per symbol, kept current as price points stream in.
 
-Each micro-batch appends its first-delivery ticks to a tick table (one folder
-per batch id, overwritten on replay), then recomputes the quotes of the
-symbols it touched from their stored ticks and merges them into a versioned
-quote table keyed by symbol.
+The stream keeps the ticks of each symbol's last day and the last priced one before it, which is all that a
+quote needs.  A micro-batch adds its ticks to those of the symbols it may touch, the first delivery of a
+millisecond winning, and drops what has become too old.  So late and corrected points count, batches can be
+replayed, and neither the work of a batch nor the stored state grows with the history.
 """
 
 from __future__ import annotations
@@ -12,44 +12,63 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from candlewick.operators.ticks import first_delivery, clean_points
-from candlewick.sources.versioned import read_latest, upsert
+from candlewick.operators.ticks import DAY_MS, clean_points, first_delivery
+from candlewick.session import cut_lineage
+from candlewick.sources.versioned import latest_version, read_latest, replace_parts, rows_of
+
+#: Parts of the stored state; a batch rewrites those that hold one of its symbols.
+PARTS = 64
+
+
+def with_last_times(ticks: DataFrame) -> DataFrame:
+    """Ticks with the times of their symbol's latest priced tick and of the last one at least a day older."""
+    priced = ticks.where(F.col("price").isNotNull())
+    latest = priced.groupBy("symbol").agg(F.max("point_ms").alias("_latest"))
+    older = (priced.join(latest, "symbol").where(F.col("point_ms") <= F.col("_latest") - DAY_MS)
+             .groupBy("symbol").agg(F.max("point_ms").alias("_older")))
+    return ticks.join(latest.join(older, "symbol", "left"), "symbol", "left")
+
+
+def needed_ticks(ticks: DataFrame) -> DataFrame:
+    """The ticks that a quote, also after later or corrected points, is made of."""
+    recent = F.col("_latest").isNull() | (F.col("point_ms") > F.col("_latest") - DAY_MS) | (F.col("point_ms") == F.col("_older"))
+    return with_last_times(ticks).where(recent).select(*ticks.columns)
 
 
 def quotes_from_ticks(ticks: DataFrame) -> DataFrame:
     """Latest price and the change against the last price at least 24 hours older, per symbol."""
-    priced = ticks.where(F.col("price").isNotNull())
-    latest = priced.groupBy("symbol").agg(F.max("timestamp").alias("as_of"),
-                                          F.max_by("price", "timestamp").alias("price"))
-    older = (priced.join(latest.select("symbol", "as_of"), "symbol")
-             .where(F.col("timestamp") <= F.col("as_of") - F.expr("INTERVAL 24 HOURS"))
-             .groupBy("symbol").agg(F.max_by("price", "timestamp").alias("price_then")))
-    return (latest.join(older, "symbol", "left")
-            .select("symbol", "as_of", "price", "price_then",
-                    (100 * (F.try_divide(F.col("price"), F.col("price_then")) - 1)).alias("change_24h_pct")))
+    def price_at(time: str):
+        return F.max(F.when(F.col("point_ms") == F.col(time), F.col("price")))
+
+    quoted = with_last_times(ticks).groupBy("symbol").agg(
+        F.timestamp_millis(F.max("_latest")).alias("as_of"), price_at("_latest").alias("price"), price_at("_older").alias("price_then"))
+    return quoted.where(F.col("as_of").isNotNull()).withColumn("change_24h_pct", 100 * (F.try_divide("price", "price_then") - 1))
+
 
+def quote_batch(spark: SparkSession, ticks_path: str):
+    part = F.pmod(F.xxhash64("symbol"), F.lit(PARTS)).cast("string")
 
-def quote_batch(spark: SparkSession, ticks_path: str, quotes_path: str):
     def run(batch: DataFrame, batch_id: int) -> None:
-        ticks = first_delivery(clean_points(batch), ["symbol"])
-        ticks.write.mode("overwrite").parquet(f"{ticks_path}/batch_id={batch_id}")
-        touched = ticks.select("symbol").distinct()
-        stored = spark.read.parquet(ticks_path).join(touched, "symbol", "left_semi")
-        once = first_delivery(stored, ["symbol"]).withColumn("timestamp", F.timestamp_millis("point_ms"))
-        # A late point can change the older price without moving as_of; the row made from more ticks then wins.
-        ticks_seen = once.groupBy("symbol").agg(F.count("*").alias("ticks"))
-        upsert(spark, quotes_path, quotes_from_ticks(once).join(ticks_seen, "symbol"), ["symbol"], ["as_of", "ticks"])
+        ticks = cut_lineage(first_delivery(clean_points(batch), ["symbol"]))
+        touched = [row["_part"] for row in ticks.select(part.alias("_part")).distinct().collect()]
+        if not touched:
+            return
+        if before := latest_version(spark, ticks_path):
+            held = rows_of(spark, ticks_path, before, touched)
+            ticks = cut_lineage(first_delivery(held.unionByName(ticks), ["symbol"]))
+        replace_parts(spark, ticks_path, needed_ticks(ticks).withColumn("_part", part))
     return run
 
 
-def start_quote_stream(spark: SparkSession, points: DataFrame, ticks_path: str, quotes_path: str,
-                       checkpoint_path: str, available_now: bool = True) -> StreamingQuery:
-    writer = (points.writeStream.foreachBatch(quote_batch(spark, ticks_path, quotes_path))
+def start_quote_stream(spark: SparkSession, points: DataFrame, ticks_path: str, checkpoint_path: str,
+                       available_now: bool = True) -> StreamingQuery:
+    writer = (points.writeStream.foreachBatch(quote_batch(spark, ticks_path))
               .option("checkpointLocation", checkpoint_path))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def current_quotes(spark: SparkSession, quotes_path: str) -> DataFrame | None:
-    quotes = read_latest(spark, quotes_path)
-    return None if quotes is None else quotes.drop("ticks")
+def current_quotes(spark: SparkSession, ticks_path: str) -> DataFrame | None:
+    """The quotes as of the last micro-batch; None before the first."""
+    ticks = read_latest(spark, ticks_path)
+    return None if ticks is None else quotes_from_ticks(ticks)
