@@ -9,9 +9,11 @@ less, since a text may report abuse without being abusive.
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import islice, takewhile
 
 import numpy as np
 import pyarrow as pa
@@ -21,9 +23,9 @@ from pyspark.sql.functions import arrow_udf
 from candlewick.llm.texts import whole
 
 STEM_LETTERS = range(4, 8)
-#: Words on either side in which quotation marks are looked for, and what a quoted hit counts.
-QUOTE_WINDOW, QUOTED = 8, 0.3
-OPENING, CLOSING = tuple("\"“„«‘'"), tuple("\"”“»’'")
+#: Words in the longest quotation that counts as one, and what a quoted hit counts.  Apostrophes don't quote.
+QUOTE_WORDS, QUOTED = 17, 0.3
+OPENING, CLOSING = tuple("\"“„«"), tuple("\"”“»")
 _EDGES = "\"'“”„«»‘’.,;:!?()[]{}<>*_-#%&$|+=~`/\\"
 
 
@@ -112,17 +114,25 @@ class ToxicityModel:
         words, known = (text or "").split(), self._known
         known.update((word, self._lexicon.match(plain(word))) for word in set(words) if word not in known)
         counts = {"exact": 0.0, "fuzzy": 0.0}
-        for i, match in enumerate(map(known.__getitem__, words)):
-            if match:
-                counts[match] += QUOTED if self._quoted(words, i) else 1
-        if len(known) > 400_000:
+        found = [(i, match) for i, match in enumerate(map(known.__getitem__, words)) if match]
+        quoted = self._quoted(words) if found else set()
+        for i, match in found:
+            counts[match] += QUOTED if i in quoted else 1
+        if len(known) > 200_000:
             known.clear()
         return counts["exact"], counts["fuzzy"]
 
     @staticmethod
-    def _quoted(words: list[str], at: int) -> bool:
-        before, after = words[max(0, at - QUOTE_WINDOW) : at + 1], words[at : at + QUOTE_WINDOW + 1]
-        return any(w.startswith(OPENING) for w in before) and any(w.rstrip(".,;:!?").endswith(CLOSING) for w in after)
+    def _quoted(words: list[str]) -> set[int]:
+        """The words inside quotations: from a mark before a word to the next one after a word."""
+        inside, start = set(), None
+        for i, word in enumerate(words):
+            if word.startswith(OPENING):
+                start = i
+            if start is not None and word.rstrip(".,;:!?").endswith(CLOSING) and len(word) > 1:
+                inside.update(range(start, i + 1) if i - start < QUOTE_WORDS else ())
+                start = None
+        return inside
 
     def score(self, text: str | None) -> float:
         return float(1 / (1 + np.exp(-np.dot(self.weights, features(*self.hits(text))))))
@@ -132,11 +142,11 @@ def features(exact: float, fuzzy: float) -> tuple[float, float, float]:
     return 1.0, float(np.log1p(exact)), float(np.log1p(fuzzy))
 
 
-def learn(docs: DataFrame, labels: DataFrame, sample: int = 10_000, terms: int = 2_000, text: str = "text") -> ToxicityModel:
+def learn(docs: DataFrame, labels: DataFrame, sample: int = 10_000, text: str = "text") -> ToxicityModel:
     """Fit a model on ``docs`` (doc_id and a text column) whose ``labels`` row (doc_id, toxic 0 or 1) says so.
 
-    At most ``sample`` labelled documents are used, chosen by a hash of doc_id, and at most ``terms``
-    terms are looked at.  Rows without an id or a label are left out, and of several labels for one
+    At most ``sample`` labelled documents are used, chosen by a hash of doc_id, which also bounds the terms
+    that are looked at: those in at least 5 toxic ones and far more of them than of the others.  Rows without an id or a label are left out, and of several labels for one
     document the highest counts.  Without labelled documents every text scores 0.
     """
     chosen = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
@@ -149,7 +159,7 @@ def learn(docs: DataFrame, labels: DataFrame, sample: int = 10_000, terms: int =
             return ToxicityModel([], [], (-10.0 if not n.get(1) else 10.0, 0.0, 0.0))
         counts = texts.mapInArrow(_count_terms, "term string, toxic long, clean long").groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
         odds = (F.col("toxic") / n[1]) / ((F.col("clean") + 0.5) / n[0])
-        found = counts.where((F.col("toxic") >= 5) & (odds >= 15)).orderBy(F.desc("toxic"), "term").limit(terms).collect()
+        found = counts.where((F.col("toxic") >= 5) & (odds >= 15)).collect()
         words, stems = choose_terms({row["term"]: row["toxic"] for row in found})
         model = ToxicityModel(words, stems, (0.0, 0.0, 0.0))
         rows = texts.select(_hits(model, "text").alias("hits"), "toxic").select("hits.*", "toxic").collect()  # at most ``sample``
@@ -180,10 +190,11 @@ def choose_terms(toxic: dict[str, int]) -> tuple[list[str], list[str]]:
     A stem is chosen if it stands in far more documents than any one word or longer stem below it.
     """
     stems: list[str] = []
+    whole_words = sorted(term for term in toxic if not term.endswith("*"))
     for term in sorted((t for t in toxic if t.endswith("*")), key=lambda t: (len(t), t)):
         stem = term[:-1]
-        below = max((n for other, n in toxic.items() if other.startswith(stem) and not other.endswith("*")), default=0)
-        if toxic[term] >= 2 * below and not stem.startswith(tuple(stems)):
+        longer = takewhile(lambda word: word.startswith(stem), islice(whole_words, bisect_left(whole_words, stem), None))
+        if toxic[term] >= 2 * max(map(toxic.__getitem__, longer), default=0) and not stem.startswith(tuple(stems)):
             stems.append(stem)
     words = [t for t in toxic if t and not t.endswith("*") and not t.startswith(tuple(stems))]
     return sorted(words), stems

@@ -108,6 +108,7 @@ def test_misspelled_and_quoted_terms():
     assert model.hits("Stupid! scum loweixyz") == (3, 0)
     assert model.hits("stuppid stpid stubid scam") == (0, 3)
     assert model.hits('they said "you stupid man" again')[0] == toxicity.QUOTED
+    assert model.hits('he said "hello" and you are scum "bye" now') == model.hits("'tis you are scum, the dogs' friend") == (1.0, 0.0)
     assert model.score("stupid") > 0.5 > model.score(None) == model.score("")
 
 
@@ -129,3 +130,20 @@ def test_small_sources_and_languages_are_judged(spark, n_large):
     bad = [(1000, junk, "en", "small"), (1001, junk, "es", "small"), (1002, junk, None, None)]
     found = outliers.judge(spark.createDataFrame(good + bad, "doc_id long, text string, lang string, source string")).collect()
     assert {row["doc_id"] for row in found if not row["kept"]} == {1000, 1001, 1002} and len(found) == len(good + bad)
+
+
+def test_toxicity_is_learned_from_labels(spark):
+    """Made-up documents: toxic ones use a few words that no other has, some of them misspelled."""
+    rng = np.random.default_rng(8)
+
+    def abuse(i):
+        word, at = str(rng.choice(["vilescum", "rottenfool"])), int(rng.integers(1, 8))
+        return word if i % 2 else word[:at] + str(rng.choice(list("qxz"))) + word[at + 1 :]
+
+    words = [f"plain{i}" for i in range(50)]
+    rows = [(i, " ".join([*rng.choice(words, 30), *([abuse(i), abuse(i)] if i % 3 == 0 else [])]), int(i % 3 == 0)) for i in range(300)]
+    docs = spark.createDataFrame([(i, text) for i, text, _ in rows], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, toxic) for i, _, toxic in rows if i < 200] + [(None, 1), (3, None)], "doc_id long, toxic int")
+    model = toxicity.learn(docs, labels)
+    assert all((model.score(text) >= 0.5) == toxic for i, text, toxic in rows if i >= 200)
+    assert model.score(None) < 0.5
