@@ -31,29 +31,31 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
     Where several texts of a group share that id, one of them is kept.  Documents without an id stay,
     unless their group has one with an id.
     """
-    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", text_hash().alias("text_hash"))
+    place = F.struct(F.col("doc_id").isNull().alias("no_id"), F.coalesce("doc_id", F.lit(0)).alias("doc_id"), text_hash().alias("text_hash"))
     groups = simhash.groups(docs.select(place.alias("doc_id"), "text"), shingle=3, radius=2)
     first = groups.where((F.col("doc_id") == F.col("component_id")) | F.col("component_id.no_id"))
-    kept = first.groupBy(F.col("doc_id.doc_id").alias("kept_id"), F.col("doc_id.text_hash").alias("kept_hash")).agg(F.count("*").alias("kept_rows"))
-    same = F.col("doc_id").eqNullSafe(F.col("kept_id")) & (text_hash() == F.col("kept_hash"))
-    repeated = kept.where("kept_rows > 1 and kept_id is not null")
-    if repeated.isEmpty():
-        return docs.join(kept, same, "left_semi")
-    once = docs.join(repeated, same, "left_semi").withColumn("kept_hash", text_hash()).dropDuplicates(["doc_id", "kept_hash"]).drop("kept_hash")
-    return docs.join(kept.where("kept_rows = 1 or kept_id is null"), same, "left_semi").union(once)
+    kept = first.groupBy("doc_id").agg(F.count("*").alias("rows"))
+    # The documents' own columns stay in a struct, so that none can clash with those used here.
+    rows = docs.select(F.struct("*").alias("doc"), place.alias("place"))
+    repeated = kept.where("rows > 1 and not doc_id.no_id")
+    once = rows.join(repeated.withColumnRenamed("doc_id", "place"), "place", "left_semi").dropDuplicates(["place"])
+    others = rows.join(kept.where("rows = 1 or doc_id.no_id").withColumnRenamed("doc_id", "place"), "place", "left_semi")
+    return (others if repeated.isEmpty() else others.union(once)).select("doc.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents of which less than a twentieth stands in the benchmark."""
-    named = docs.select(F.struct("doc_id", text_hash().alias("text_hash")).alias("doc_id"), "text")
-    found = decontaminate.contamination(named, read(spark, sf_dir, "benchmark"))
-    bad = found.where(decontaminate.contaminated()).select(F.col("doc_id.doc_id").alias("bad_id"), F.col("doc_id.text_hash").alias("bad_hash")).distinct()
-    return docs.join(bad, F.col("doc_id").eqNullSafe(F.col("bad_id")) & (text_hash() == F.col("bad_hash")), "left_anti")
+    place = F.struct(F.col("doc_id").isNull().alias("no_id"), F.coalesce("doc_id", F.lit(0)).alias("doc_id"), text_hash().alias("text_hash"))
+    found = decontaminate.contamination(docs.select(place.alias("doc_id"), "text"), read(spark, sf_dir, "benchmark"))
+    bad = found.where(decontaminate.contaminated()).select(F.col("doc_id").alias("place")).distinct()
+    return docs.select(F.struct("*").alias("doc"), place.alias("place")).join(bad, "place", "left_anti").select("doc.*")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, with ``[SECRET]`` where a secret stood and ``n_chars`` counted anew."""
+    """All documents, with ``[SECRET]`` where a secret stood and ``n_chars``, if there, counted anew."""
     masked = docs.withColumn("text", secrets.masked("text"))
+    if "n_chars" not in docs.columns:
+        return masked
     return masked.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), F.col("n_chars")))
 
 
