@@ -141,7 +141,7 @@ def periodic_digests(docs: DataFrame) -> DataFrame:
 def packed_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each piece of every document stands in the packed training sequences, with a checksum of its ids."""
     packed = packing.pack(read(spark, tables_dir, "documents"))
-    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+    return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
 
 
 def benchmark_search(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 from bisect import bisect_left, insort
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -157,19 +158,20 @@ def pieces(docs: DataFrame, size: int = 1024, end_id: int = 2, tokenizer_file: s
             seen += np.bincount(length, minlength=size + 1)
             ends = pa.py_buffer(np.r_[0, 4 * np.cumsum(length)].astype(np.int32))
             data = pa.Array.from_buffers(pa.binary(), len(doc), [None, ends, pa.py_buffer(ids.astype("<u4"))])
-            columns = [pa.array(np.full(len(doc), part, np.int32)), pa.array(nth), batch["doc_id"].take(pa.array(doc)), pa.array(piece.astype(np.int32)), pa.array(start), pa.array(length), data]
-            yield pa.RecordBatch.from_arrays(columns, ["part", "nth", "doc_id", "piece", "start", "length", "ids"])
+            sums = pa.array([crc32(x) for x in data.to_pylist()], pa.int64())
+            columns = [pa.array(np.full(len(doc), part, np.int32)), pa.array(nth), batch["doc_id"].take(pa.array(doc)), pa.array(piece.astype(np.int32)), pa.array(start), pa.array(length), data, sums]
+            yield pa.RecordBatch.from_arrays(columns, ["part", "nth", "doc_id", "piece", "start", "length", "ids", "ids_crc32"])
 
     doc_id = docs.schema["doc_id"].dataType.simpleString()
     rows = docs.select("doc_id", whole(text).alias("text"))
-    return stored(rows.mapInArrow(cut, f"part int, nth long, doc_id {doc_id}, piece int, start long, length long, ids binary"), "pieces")
+    return stored(rows.mapInArrow(cut, f"part int, nth long, doc_id {doc_id}, piece int, start long, length long, ids binary, ids_crc32 long"), "pieces")
 
 
 def pack(docs: DataFrame, size: int = 1024, end_id: int = 2, tokenizer_file: str | None = None, text: str = "text") -> DataFrame:
     """All ``docs`` (doc_id and a text column) as token ids in sequences of at most ``size``.
 
     Returns doc_id, piece, start (ids of the document before the piece), length, ids (little-endian unsigned
-    32-bit integers), sequence_id and offset.  The pieces of a sequence follow each other from offset 0 on
+    32-bit integers) and their checksum ids_crc32, sequence_id and offset.  The pieces of a sequence follow each other from offset 0 on
     without gaps.  Null and empty texts have the end id alone; rows that share a doc_id are packed each for
     itself; long texts are packed whole; an empty table gives no rows.
     """
@@ -187,7 +189,7 @@ def pack(docs: DataFrame, size: int = 1024, end_id: int = 2, tokenizer_file: str
         return pa.StructArray.from_arrays([pa.array(x) for x in places.of(length.to_numpy(), rank.to_numpy())], ["sequence_id", "offset"])
 
     ranked = cut.join(ranks, ["part", "length"]).withColumn("place", place("length", F.col("before") + F.col("nth")))
-    return ranked.select("doc_id", "piece", "start", "length", "ids", "place.*")
+    return ranked.select("doc_id", "piece", "start", "length", "ids", "ids_crc32", "place.*")
 
 
 def sequences(packed: DataFrame) -> DataFrame:

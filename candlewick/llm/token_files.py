@@ -86,10 +86,10 @@ def encoder(path: str) -> ChunkCache:
         return [np.array(found.ids, "<u4") for found in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def encode_many(chunks: list[str]) -> Iterator[bytes]:
-        """Chunks of a space and a word are encoded as one text, in which such a token begins each of them."""
+        """Chunks of a space and a word are encoded fifty at once; a token with a space begins each of them."""
         for group in _joined(chunks):
             words = [chunk for chunk in group if chunk[:1] == " " and chunk[1:].split() == [chunk[1:]]]
-            ids = encode(["".join(words)])[0]
+            ids = np.concatenate([np.empty(0, "<u4"), *encode(["".join(words[i : i + 50]) for i in range(0, len(words), 50)])])
             starts, data = 4 * np.r_[np.flatnonzero(begins[ids]), len(ids)], ids.tobytes()
             found = dict(zip(words, (data[a:b] for a, b in zip(starts.tolist(), starts[1:].tolist())), strict=True))
             others = [chunk for chunk in group if chunk not in found]
