@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.functions import arrow_udf
 
 from candlewick.llm import repeats
-from candlewick.llm.texts import ascii_words
+from candlewick.llm.texts import ascii_words, stored
 
 SEED_WORDS = 4
 
@@ -49,7 +49,8 @@ def without_repeats(docs: DataFrame, window: int = 13, text: str = "text") -> Da
     known = rows.where("doc_id is not null")
     # Computed twice rather than stored, since it is about as large as the texts.
     seeds = known.mapInArrow(anchors, "row long, doc_id long, first long, n long, seed long, digest long")
-    several = seeds.groupBy("seed").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").select("seed")
+    shared = seeds.groupBy("seed").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").select("seed")
+    several = stored(shared, "shared_anchors")  # a join with a stored table can be split where one anchor is very common
     spans = repeats.repeated_spans(rows, seeds.join(several, "seed").drop("seed").withColumn("lead", F.lit(0).cast("long")), window, word_hashes, earlier=True)
 
     @arrow_udf("struct<n_words:long,n_removed:long,kept:string>")

@@ -15,10 +15,14 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, functions as F
 
 from candlewick.llm.texts import stored, whole
 
+#: A task passes on pieces of several texts together, about this many at once.
+MOST_PIECES = 100_000
+
 _BASE = 0x9E3779B97F4A7C15
 _powers = {base: np.ones(1, np.uint64) for base in (_BASE, pow(_BASE, -1, 2**64))}
 
@@ -99,16 +103,25 @@ def repeated_spans(rows: DataFrame, shared: DataFrame, window: int, unit_hashes:
 
         def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for row, doc_id, text, found in zip(*(batch[name].to_pylist() for name in ("row", "doc_id", "text", "open"))):
-                    sizes = [x["n"] for x in found]
-                    starts = np.concatenate([np.arange(x["first"], x["first"] + x["n"]) for x in found])
-                    at, copies = (np.repeat(x, sizes) for x in ([x["first"] + x["lead"] for x in found], [x["copies"] for x in found]))
+                bounds = np.r_[0, np.cumsum(pc.list_value_length(batch["open"]).to_numpy(zero_copy_only=False))].astype(np.int64)
+                lead, first, n, copies = (pc.struct_field(batch["open"].flatten(), name).to_numpy() for name in ("lead", "first", "n", "copies"))
+                found, held = [], 0
+                for i, text in enumerate(batch["text"]):
+                    part = slice(bounds[i], bounds[i + 1])
+                    sizes = n[part]
+                    starts = np.repeat(first[part] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+                    at = np.repeat(first[part] + lead[part], sizes)
                     end = at - (at - starts) // size * size  # the last window that the piece can have
                     new = np.flatnonzero(np.r_[True, (end[1:] != end[:-1]) | (at[1:] != at[:-1])])
-                    first, n, digests = starts[new], np.diff(np.r_[new, len(starts)]), Digests(unit_hashes(text))
-                    core, digest = digests.of(end[new], window - size + 1), digests.of(first, n + window - 1)
-                    columns = [np.full(len(new), row), pa.array([doc_id] * len(new), pa.int64()), at[new] - first, first, n, copies[new], core.view(np.int64), digest.view(np.int64)]
-                    yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in columns], ["row", "doc_id", "lead", "first", "n", "copies", "core", "digest"])
+                    begin, windows, digests = starts[new], np.diff(np.r_[new, len(starts)]), Digests(unit_hashes(text.as_py()))
+                    core, digest = digests.of(end[new], window - size + 1), digests.of(begin, windows + window - 1)
+                    found.append((np.full(len(new), i), at[new] - begin, begin, windows, np.repeat(copies[part], sizes)[new], core.view(np.int64), digest.view(np.int64)))
+                    held += len(new)
+                    if held >= MOST_PIECES or i == len(bounds) - 2:
+                        place, *columns = (np.concatenate(x) for x in zip(*found))
+                        keys = [batch[name].take(pa.array(place)).cast(pa.int64()) for name in ("row", "doc_id")]
+                        yield pa.RecordBatch.from_arrays([*keys, *(pa.array(x, pa.int64()) for x in columns)], ["row", "doc_id", "lead", "first", "n", "copies", "core", "digest"])
+                        found, held = [], 0
 
         # Not stored: the texts are then shuffled once, for these joins and for the one in with_spans.
         opened = rows.join(opened.where(F.size("open") > 0).select("row", "open"), "row")
