@@ -36,7 +36,7 @@ def byte_letters() -> dict[str, int]:
 
 
 class TrieEncoder:
-    """Encoder and decoder for the byte-level BPE vocabulary in a tokenizers JSON file."""
+    """Encoder for the byte-level BPE vocabulary in a tokenizers JSON file."""
 
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as file:
@@ -54,17 +54,12 @@ class TrieEncoder:
         self._token = {i: token for token, i in self._ids.items()}
         self._length = {i: len(token) for i, token in self._token.items()}
         self._apart: dict[tuple[int, int], bool] = {}
-        special = {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
-        self._special_ids = {token: struct.pack("<I", i) for token, i in special.items()}
-        self._special_pattern = "(" + "|".join(map(re.escape, sorted(special, key=len, reverse=True))) + ")"
+        self.special = {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
+        self._special_ids = {token: struct.pack("<I", i) for token, i in self.special.items()}
+        self._special_pattern = "(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")"
         self._known = dict(self._special_ids)
         self._cut = pre_tokenizers.ByteLevel(add_prefix_space=False)
-        letters = byte_letters()
-        self._letters = {byte: letter for letter, byte in letters.items()}
-        self._bytes = {i: bytes(map(letters.__getitem__, token)) for token, i in self._ids.items()}
-        self._bytes |= {i: token.encode() for token, i in special.items()}
-        self._byte_table = pa.array(map(self._bytes.get, range(max(self._bytes) + 1)), pa.binary())
-        self._chunks = ChunkCache(self._encode_chunks, list(special))
+        self._letters = {byte: letter for letter, byte in byte_letters().items()}
 
     def _edge(self, token: str, side: int) -> list[tuple[str, float]]:
         """The pieces at one end of a token while it is built, each with the rank that uses it up."""
@@ -124,7 +119,8 @@ class TrieEncoder:
             before = word
         return found
 
-    def _encode_chunks(self, chunks: list[str]) -> list[bytes]:
+    def encode_chunks(self, chunks: list[str]) -> list[bytes]:
+        """The ids of each text, as little-endian 32-bit integers."""
         cut = [self._words(chunk) for chunk in chunks]
         if len(self._known) > 100_000:
             self._known = dict(self._special_ids)
@@ -145,24 +141,32 @@ class TrieEncoder:
     def _special_parts(self, text: str) -> list[str]:
         return re.split(self._special_pattern, text) if self._special_ids else [text]
 
-    def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The ids of each text."""
-        return self._chunks.encode(texts)
 
-    def decode(self, ids: pa.ListArray) -> pa.Array:
-        """The text of each list of ids; bytes that aren't UTF-8 become replacement characters."""
-        ends = np.cumsum([0, *pc.fill_null(pc.list_value_length(ids), 0).to_pylist()])
-        joined = pc.binary_join(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), self._byte_table.take(ids.flatten())), b"")
-        try:
-            return joined.cast(pa.string())
-        except pa.ArrowInvalid:
-            return pa.array([text.decode("utf-8", "replace") for text in joined.to_pylist()], pa.string())
+def encoder(path: str) -> ChunkCache:
+    """An encoder for the vocabulary in ``path``.  It takes some hundred megabytes, so tasks don't leave it behind."""
+    model = TrieEncoder(path)
+    return ChunkCache(model.encode_chunks, list(model.special))
 
 
 @cache
-def encoder(path: str) -> TrieEncoder:
-    """One encoder for each worker process and vocabulary."""
-    return TrieEncoder(path)
+def token_bytes(path: str) -> pa.BinaryArray:
+    """The bytes that each token id stands for."""
+    with open(path, encoding="utf-8") as file:
+        spec = json.load(file)
+    letters = byte_letters()
+    found = {i: bytes(map(letters.__getitem__, token)) for token, i in spec["model"]["vocab"].items()}
+    found |= {token["id"]: token["content"].encode() for token in spec.get("added_tokens", [])}
+    return pa.array(map(found.get, range(max(found) + 1)), pa.binary())
+
+
+def texts_of(ids: pa.ListArray, table: pa.BinaryArray) -> pa.Array:
+    """The text of each list of ids; bytes that aren't UTF-8 become replacement characters."""
+    ends = np.cumsum([0, *pc.fill_null(pc.list_value_length(ids), 0).to_pylist()])
+    joined = pc.binary_join(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), table.take(ids.flatten())), b"")
+    try:
+        return joined.cast(pa.string())
+    except pa.ArrowInvalid:
+        return pa.array([text.decode("utf-8", "replace") for text in joined.to_pylist()], pa.string())
 
 
 def encode(text: str | Column, tokenizer_file: str | None = None) -> Column:
@@ -186,8 +190,8 @@ def decode(ids: str | Column, tokenizer_file: str | None = None) -> Column:
 
     @arrow_udf("string")
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        bpe = encoder(tokenizer_path(tokenizer_file))
+        table = token_bytes(tokenizer_path(tokenizer_file))
         for lists in batches:
-            yield bpe.decode(lists)
+            yield texts_of(lists, table)
 
     return decoded(ids)
