@@ -48,6 +48,18 @@ def test_token_files_hold_all_ids_in_order(spark, docs, ids, tmp_path):
         start += len(ids[i]) + 1
 
 
+def test_reading_token_files_leaves_the_ids_where_they_are(spark, docs, tmp_path):
+    """However large the files are: placing them in order sends one number for each shard."""
+    token_files.write(docs, f"{tmp_path}/ids", shards=3)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = token_files.read(spark, f"{tmp_path}/ids")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 @pytest.mark.parametrize("n, high", [(1, 1), (7, 2), (1024, 50257), (65535, 2**32)])
 def test_blocks_round_trip(n, high):
     values = np.random.default_rng(n).integers(0, high, n).astype(np.uint32)
