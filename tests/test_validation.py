@@ -144,3 +144,14 @@ def test_direction_and_confidence(spark):
     df = spark.createDataFrame([(0.5,), (0.25,)], "p double")
     got = df.select(direction(F.col("p")).alias("d"), confidence_pct(F.col("p")).alias("c")).collect()
     assert [(r.d, r.c) for r in got] == [("up", 0.0), ("down", 50.0)]
+
+
+def test_pooled_rows_are_not_gathered_by_fold(spark):
+    """However many rows there are: five folds would else leave the work to five tasks."""
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        scored = pooled_fold_predictions(_planted(spark, 100))
+        assert "SortMergeJoin" not in scored._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
