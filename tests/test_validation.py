@@ -146,6 +146,23 @@ def test_direction_and_confidence(spark):
     assert [(r.d, r.c) for r in got] == [("up", 0.0), ("down", 50.0)]
 
 
+@pytest.mark.parametrize("preset", [BALANCED, FALLBACK])
+def test_series_fitted_together_equal_series_fitted_alone(preset):
+    rng = np.random.default_rng(8)
+    sizes = [45, 400, 130]
+    X = rng.normal(size=(sum(sizes), 6))
+    y = (X[:, 0] + rng.normal(size=len(X)) > 0).astype(float)
+    held = rng.normal(size=(40, 6))
+
+    def trees():
+        return BoostedTrees(30, preset.max_depth, preset.rate, preset.col_frac, preset.min_leaf)
+
+    together = trees().fit(X, y, None, sizes)
+    for i, part in enumerate(np.split(np.arange(len(X)), np.cumsum(sizes)[:-1])):
+        alone = trees().fit(X[part], y[part]).predict_proba(held)
+        assert np.allclose(together.predict_proba(held, np.full(len(held), i)), alone, rtol=0, atol=1e-9)
+
+
 def test_pooled_rows_are_not_gathered_by_fold(spark):
     """However many rows there are: five folds would else leave the work to five tasks."""
     limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
