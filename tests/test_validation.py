@@ -9,6 +9,7 @@ from candlewick.operators.models import (BALANCED, FALLBACK, TreePreset, balance
                                          series_boosted_walk_forward)
 from candlewick.operators.solvers import BoostedTrees, fit_weighted_logistic
 from candlewick.schemas import FEATURES
+from candlewick.session import cut_lineage
 
 
 @pytest.mark.parametrize("n,blocks", [
@@ -124,6 +125,26 @@ def test_pooled_trees_split_between_any_two_of_200_values(spark):
     assert {r.symbol for r in got if r.prediction == "up"} == {f"S{i:03d}" for i in range(102, 200)}
 
 
+def test_pooled_trees_pass_over_the_rows_once_per_level(spark):
+    feats = cut_lineage(_planted(spark, 60, tuple("ABCDEFGH")))
+
+    def jobs(n_trees):
+        group = f"pooled-{n_trees}"
+        spark.sparkContext.setJobGroup(group, group)
+        pooled_boosted_forecast(feats, preset=TreePreset("test_short", n_trees, 2, 0.1, 0.8, 20, True)).collect()
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    assert jobs(12) - jobs(2) <= 10 * 2
+
+
+def test_pooled_trees_do_not_depend_on_how_rows_are_spread(spark):
+    feats = cut_lineage(_planted(spark, 60, tuple("ABCDEFGH")))
+    preset = TreePreset("test_short", 5, 3, 0.1, 0.8, 20, True)
+    a, b = ({r.symbol: r.probability_up for r in pooled_boosted_forecast(rows, preset=preset).collect()}
+            for rows in (feats, feats.repartition(5, "open_time")))
+    assert a == b and len(set(a.values())) > 1
+
+
 def test_boosted_walk_forward_matches_a_direct_loop(spark):
     feats = _planted(spark, 300, ("A",))
     got = [(r.fold, r.test_rows, r.correct)
