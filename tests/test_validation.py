@@ -1,3 +1,5 @@
+import time
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -184,6 +186,22 @@ def test_series_fitted_together_equal_series_fitted_alone(preset):
         assert np.allclose(together.predict_proba(held, np.full(len(held), i)), alone, rtol=0, atol=1e-9)
 
 
+def test_long_series_are_fitted_in_few_passes_over_their_rows():
+    """A tree takes as long as some twenty sums of all features by bin; keeping the rows sorted took over sixty."""
+    rng = np.random.default_rng(8)
+    X, y = rng.normal(size=(5000, 28)), rng.integers(0, 2, 5000).astype(float)
+    bins, g = rng.integers(0, 28 * 255, X.size), rng.normal(size=X.size)
+
+    def seconds(run):
+        start = time.process_time()
+        for _ in range(3):
+            run()
+        return time.process_time() - start
+
+    fit = min(seconds(lambda: BoostedTrees(20).fit(X, y)) for _ in range(3)) / 20
+    assert fit < 40 * min(seconds(lambda: [np.bincount(bins, g) for _ in range(20)]) for _ in range(3)) / 20
+
+
 def test_pooled_rows_are_not_gathered_by_fold(spark):
     """However many rows there are: five folds would else leave the work to five tasks."""
     limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
