@@ -186,6 +186,12 @@ def test_series_fitted_together_equal_series_fitted_alone(preset):
         assert np.allclose(together.predict_proba(held, np.full(len(held), i)), alone, rtol=0, atol=1e-9)
 
 
+def test_fits_of_small_series_are_spread_over_tasks(spark):
+    feats = cut_lineage(_planted(spark, 60, tuple("ABCDEFGH")))
+    scored = series_boosted_forecast(feats, TreePreset("test_short", 2, 2, 0.1, 0.8, 20, True))
+    assert scored.rdd.getNumPartitions() == min(8, 4 * spark.sparkContext.defaultParallelism)
+
+
 def test_long_series_are_fitted_in_few_passes_over_their_rows():
     """A tree takes as long as some twenty sums of all features by bin; keeping the rows sorted took over sixty."""
     rng = np.random.default_rng(8)
